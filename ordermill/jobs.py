@@ -51,7 +51,9 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
 def _master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master table from all order records; repeats cannot change a maximum."""
     return layers.master_from_lines(
-        landed.order_lines_frame(spark, data_dir), _customers(spark, data_dir), _products(spark, data_dir)
+        landed.order_lines_frame(spark, data_dir),
+        layers.customer_names(landed.raw_customers_frame(spark, data_dir)),
+        layers.product_groups(landed.as_raw_names(landed.product_catalog(spark, data_dir), PRODUCT)),
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.functions.keys import lacks_length
+from ordermill.operators.aggregates import group_count_having
 from ordermill.layout import normalized_name
 
 REPORT_SCHEMA = T.StructType(
@@ -143,11 +144,7 @@ def check_key_length(df: DataFrame, table_name: str, column: str, length: int) -
 
 def check_unique_key(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
     """Key combinations found on more than one row (NULLs compare equal)."""
-    repeats = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("cc"))
-        .agg(F.count_if(F.col("cc") > 1).cast("long").alias("violations"))
-    )
+    repeats = group_count_having(df, keys, "cc > 1").agg(F.count(F.lit(1)).cast("long").alias("violations"))
     return repeats.select(
         F.lit(table_name).alias("table_name"),
         F.lit(UNIQUE_KEY).alias("rule"),

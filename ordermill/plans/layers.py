@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import clean_name, order_year, round_cents
-from ordermill.layout import ORDER, ORDER_MEASURES
+from ordermill.layout import ORDER
+from ordermill.operators.aggregates import group_max
+from ordermill.operators.headers import project_columns, rename_columns
 from ordermill.operators.joins import join_complete_matches
-from ordermill.operators.rows import complete_row
+from ordermill.operators.rows import complete_row, distinct_projection, drop_incomplete_rows
 
 CUSTOMER_DIM = ("CustomerName", "Country", "CustomerID")
 PRODUCT_DIM = ("Category", "Sub-Category", "ProductID")
@@ -31,8 +33,8 @@ def enriched_customers(raw_customers: DataFrame) -> DataFrame:
     cleaning stay as separate identical rows. The NULL filter is applied first, which
     gives the same rows (cleaning never makes or removes a NULL) and reaches the scan.
     """
-    triples = raw_customers.where(complete_row(raw_customers, CUSTOMER_DIM)).select(*CUSTOMER_DIM)
-    return triples.distinct().withColumn("CustomerName", clean_name("CustomerName"))
+    complete = drop_incomplete_rows(raw_customers, CUSTOMER_DIM)
+    return distinct_projection(complete, CUSTOMER_DIM).withColumn("CustomerName", clean_name("CustomerName"))
 
 
 def enriched_products(raw_products: DataFrame) -> DataFrame:
@@ -41,8 +43,7 @@ def enriched_products(raw_products: DataFrame) -> DataFrame:
     Not deduplicated: a product in two sub-categories, or listed in two states, stays on
     several rows and multiplies its order lines in the join.
     """
-    narrowed = raw_products.select(*[raw_products[c] for c in PRODUCT_DIM])
-    return narrowed.where(complete_row(narrowed))
+    return drop_incomplete_rows(project_columns(raw_products, PRODUCT_DIM))
 
 
 def prepared_order_lines(raw_orders: DataFrame) -> DataFrame:
@@ -82,8 +83,7 @@ def enriched_orders(prepared: DataFrame, customers: DataFrame, products: DataFra
 
 def master_from_enriched(enriched: DataFrame) -> DataFrame:
     """Highest Profit per (Year, Category, Sub-Category, CustomerName), columns renamed."""
-    grouped = enriched.groupBy(*MASTER_GROUP).agg(F.max("Profit").alias("Profit"))
-    return grouped.withColumnsRenamed(MASTER_RENAME)
+    return rename_columns(group_max(enriched, MASTER_GROUP, "Profit"), MASTER_RENAME)
 
 
 def line_maxima(prepared: DataFrame) -> DataFrame:
@@ -93,18 +93,36 @@ def line_maxima(prepared: DataFrame) -> DataFrame:
     pre-aggregates, and a hot customer's lines shrink to one row per product and year
     (partially on the map side) before anything is shuffled by customer.
     """
-    return (
-        usable_lines(prepared)
-        .groupBy("CustomerID", "ProductID", "Year")
-        .agg(F.max("Profit").alias("Profit"))
-    )
+    return group_max(usable_lines(prepared), ("CustomerID", "ProductID", "Year"), "Profit")
+
+
+def customer_names(raw_customers: DataFrame) -> DataFrame:
+    """Distinct (CustomerID, cleaned CustomerName) pairs of the enriched customers.
+
+    The same pairs as projecting the enriched customers, without deduplicating the full
+    triples first: for a maximum only which names an ID carries matters, not how often.
+    """
+    complete = raw_customers.where(complete_row(raw_customers, CUSTOMER_DIM))
+    return complete.select("CustomerID", clean_name("CustomerName").alias("CustomerName")).distinct()
+
+
+def product_groups(raw_products: DataFrame) -> DataFrame:
+    """Distinct (ProductID, Category, Sub-Category) rows of the enriched products.
+
+    Raw products need no deduplication first: repeats collapse here anyway.
+    """
+    narrowed = raw_products.select("ProductID", "Category", "Sub-Category")
+    return narrowed.where(complete_row(narrowed)).distinct()
 
 
 def master_from_lines(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The master table straight from order lines (raw or prepared, repeats allowed).
 
     Repeated records cannot change a maximum, so the raw deduplication is skipped; lines
-    are reduced per customer, product and year before the joins.
+    are reduced per customer, product and year before the joins. ``customers`` and
+    ``products`` may be the enriched tables or their distinct key pairs
+    (``customer_names``, ``product_groups``), which give the same master with fewer
+    joined rows.
     """
     prepared = lines if "Year" in lines.columns else prepared_order_lines(lines)
     joined = join_complete_matches(

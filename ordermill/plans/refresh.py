@@ -35,6 +35,7 @@ from ordermill.layout import (
 )
 from ordermill.operators import quality as Q
 from ordermill.operators.headers import HeaderCollisionError, normalize_headers
+from ordermill.operators.rows import distinct_rows
 from ordermill.plans import layers
 from ordermill.plans.reports import all_reports
 from ordermill.sources.tables import LayerStore, StagedTable
@@ -51,49 +52,59 @@ class RefreshInterrupted(Exception):
 
 @dataclass
 class RefreshResult:
-    """Row counts of the written tables and the four profit reports."""
+    """Row counts of the written tables, the four profit reports and every check run."""
 
     tables: DataFrame
     reports: dict[str, DataFrame]
     counts: dict[str, int] = field(default_factory=dict)
+    checks: list[tuple] = field(default_factory=list)
+
+
+class Gate:
+    """Enforces checks and remembers every check row it saw, passed or not."""
+
+    def __init__(self) -> None:
+        self.rows: list[tuple] = []
+
+    def __call__(self, stage: str, rows) -> None:
+        rows = [tuple(r)[:4] for r in rows]
+        self.rows.extend(rows)
+        Q.enforce(stage, rows)
 
 
 # Stage helpers -------------------------------------------------------------------
 def check_landing_header(stage: str, source: DataFrame, layout: SourceLayout, expected: tuple[str, ...],
-                         fields: tuple[str, ...]) -> DataFrame:
+                         fields: tuple[str, ...], gate=Q.enforce) -> DataFrame:
     """Header checks of a landing: contract, then rename to raw names, then spaces.
 
     ``expected`` is the header the source must show; ``fields`` the source field names
     its columns stand for. Returns the source renamed to raw-layer names.
     """
     actual = tuple(source.columns)
-    Q.enforce(stage, [(layout.name, Q.HEADER_CONTRACT, None, Q.header_contract_violations(actual, expected))])
+    gate(stage, [(layout.name, Q.HEADER_CONTRACT, None, Q.header_contract_violations(actual, expected))])
     try:
         renamed = normalize_headers(source.toDF(*fields))
     except HeaderCollisionError as exc:
         raise Q.QualityGateError(f"stage {stage} failed check: {layout.name}.{Q.NO_SPACES} ({exc})") from exc
-    Q.enforce(stage, [(layout.name, Q.NO_SPACES, None, Q.header_space_violations(renamed.columns))])
+    gate(stage, [(layout.name, Q.NO_SPACES, None, Q.header_space_violations(renamed.columns))])
     return renamed
 
 
 def land(store: LayerStore, table: str, source: DataFrame, layout: SourceLayout, expected: tuple[str, ...],
-         dedupe: bool) -> StagedTable:
+         dedupe: bool, gate=Q.enforce) -> StagedTable:
     """Land one source: not-empty, header contract, rename, no spaces, (distinct), write."""
-    if source.isEmpty():
-        Q.enforce(table, [(layout.name, Q.NOT_EMPTY, None, 1)])
-    renamed = check_landing_header(table, source, layout, expected, layout.fields)
-    frame = renamed.distinct() if dedupe else renamed
-    staged = store.stage(table, frame)
-    Q.enforce(table, [(layout.name, Q.NOT_EMPTY, None, 0 if staged.metrics["rows"] else 1)])
+    gate(table, [(layout.name, Q.NOT_EMPTY, None, 1 if source.isEmpty() else 0)])
+    renamed = check_landing_header(table, source, layout, expected, layout.fields, gate)
+    staged = store.stage(table, distinct_rows(renamed) if dedupe else renamed)
     store.publish(staged)
     return staged
 
 
 def write_checked(store: LayerStore, table: str, frame: DataFrame, suite: str,
-                  rules: list[Q.RowRule]) -> StagedTable:
+                  rules: list[Q.RowRule], gate=Q.enforce) -> StagedTable:
     """Write a table while counting rule violations; publish only if there are none."""
     staged = store.stage(table, frame, Q.rule_metrics(rules))
-    Q.enforce(table, Q.rules_from_metrics(suite, rules, staged.metrics))
+    gate(table, Q.rules_from_metrics(suite, rules, staged.metrics))
     store.publish(staged)
     return staged
 
@@ -143,6 +154,7 @@ def full_refresh(
     """
     spark = store.spark
     counts: dict[str, int] = {}
+    gate = Gate()
 
     def done(staged: StagedTable) -> None:
         counts[staged.name] = int(staged.metrics["rows"])
@@ -152,35 +164,35 @@ def full_refresh(
     store.create_namespaces()
 
     order_fields = orders.select(*[c for c in orders.columns if c not in ORDER.metadata_columns])
-    done(land(store, RAW_ORDER, order_fields, ORDER, order_header, dedupe=True))
-    done(land(store, RAW_PRODUCT, products, PRODUCT, product_header, dedupe=True))
+    done(land(store, RAW_ORDER, order_fields, ORDER, order_header, dedupe=True, gate=gate))
+    done(land(store, RAW_PRODUCT, products, PRODUCT, product_header, dedupe=True, gate=gate))
 
     decoded = decode_rows(workbooks, CUSTOMER.fields).select(*CUSTOMER.fields)
-    renamed = check_landing_header(RAW_CUSTOMER, decoded, CUSTOMER, CUSTOMER.fields, CUSTOMER.fields)
+    renamed = check_landing_header(RAW_CUSTOMER, decoded, CUSTOMER, CUSTOMER.fields, CUSTOMER.fields, gate)
     staged = store.stage(RAW_CUSTOMER, renamed)
-    Q.enforce(RAW_CUSTOMER, [(CUSTOMER.name, Q.NOT_EMPTY, None, 0 if staged.metrics["rows"] else 1)])
+    gate(RAW_CUSTOMER, [(CUSTOMER.name, Q.NOT_EMPTY, None, 0 if staged.metrics["rows"] else 1)])
     store.publish(staged)
     done(staged)
 
     customers_staged = write_checked(
-        store, CUSTOMER_EN, layers.enriched_customers(store.read(RAW_CUSTOMER)), "customer", customer_rules()
+        store, CUSTOMER_EN, layers.enriched_customers(store.read(RAW_CUSTOMER)), "customer", customer_rules(), gate
     )
     done(customers_staged)
     products_staged = write_checked(
-        store, PRODUCT_EN, layers.enriched_products(store.read(RAW_PRODUCT)), "product", product_rules()
+        store, PRODUCT_EN, layers.enriched_products(store.read(RAW_PRODUCT)), "product", product_rules(), gate
     )
     done(products_staged)
 
     # The order suite checks prepared lines before the join (observed while order_en
     # is written), and the dimensions' key lengths, which their own suites counted.
     rules = order_line_rules()
-    line_observation = Observation("order_lines")
+    line_observation = Observation(f"order_lines_{store.run_id}")
     prepared = layers.prepared_order_lines(store.read(RAW_ORDER)).observe(
         line_observation, *Q.rule_metrics(rules)
     )
     enriched = layers.enriched_orders(prepared, store.read(customers_staged), store.read(products_staged))
     staged = store.stage(ORDER_EN, enriched)
-    Q.enforce(
+    gate(
         ORDER_EN,
         Q.rules_from_metrics("order", rules, line_observation.get)
         + [
@@ -195,10 +207,10 @@ def full_refresh(
         "Year", "Product_Category", "Product_Sub_Category", "CustomerName", "Profit"
     )
     staged = store.stage(ORDER_MASTER, master)
-    Q.enforce_report(ORDER_MASTER, Q.check_unique_key(store.read(staged), ORDER_MASTER, MASTER_KEY))
+    gate(ORDER_MASTER, Q.check_unique_key(store.read(staged), ORDER_MASTER, MASTER_KEY).collect())
     store.publish(staged)
     done(staged)
 
     reports = all_reports(store.read(ORDER_MASTER))
     tables = spark.createDataFrame([(t, counts[t]) for t in counts], TABLE_COUNTS_SCHEMA)
-    return RefreshResult(tables=tables, reports=reports, counts=counts)
+    return RefreshResult(tables=tables, reports=reports, counts=counts, checks=gate.rows)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import order_year
 from ordermill.layout import ORDER, ORDER_MEASURES
+from ordermill.operators.rows import find_null_rows
 from ordermill.plans.layers import usable_lines
 
 
 def customers_missing_id(raw_customers: DataFrame) -> DataFrame:
     """Raw customer rows without a CustomerID, repeats kept."""
-    return raw_customers.where(F.col("CustomerID").isNull())
+    return find_null_rows(raw_customers, "CustomerID")
 
 
 def customer_rejects(raw_customers: DataFrame) -> DataFrame:

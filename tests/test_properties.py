@@ -77,3 +77,16 @@ def test_customer_rejects_and_enriched_partition_the_raw_rows(spark, sf001):
                           & F.col("Country").isNotNull()).isEmpty()
     kept = raw.where(F.col("CustomerID").isNotNull() & F.col("CustomerName").isNotNull() & F.col("Country").isNotNull())
     assert raw.count() == rejected.count() + kept.count()
+
+
+def test_distinct_key_pairs_give_the_same_master(spark, sf001):
+    lines = landed.order_lines_frame(spark, sf001)
+    raw_customers = landed.raw_customers_frame(spark, sf001)
+    raw_products = landed.raw_products_frame(spark, sf001)
+    full = layers.master_from_lines(
+        lines, layers.enriched_customers(raw_customers), layers.enriched_products(raw_products)
+    )
+    pairs = layers.master_from_lines(
+        lines, layers.customer_names(raw_customers), layers.product_groups(raw_products)
+    )
+    assert multiset(full) == multiset(pairs)

@@ -81,3 +81,20 @@ def test_stopped_run_then_rerun_equals_one_clean_run(spark, scratch):
     assert first.counts == second.counts == clean_result.counts
     for t, rows in expected.items():
         assert table_rows(store, t) == rows
+
+
+def test_refresh_checks_equal_the_quality_report(spark, sf001, scratch):
+    from ordermill import jobs
+    from ordermill.sources import landed
+
+    store = LayerStore(spark, f"{scratch}/checks-store")
+    result = full_refresh(
+        store,
+        landed.order_feed(spark, sf001),
+        landed.product_catalog(spark, sf001),
+        landed.customer_workbooks(spark, sf001),
+    )
+    observed = {(t, r, c): v for t, r, c, v in result.checks if r in ("not_null", "key_length")}
+    report = {(r.table_name, r.rule, r.column_name): r.violations for r in jobs.quality_report(spark, sf001).collect()}
+    assert observed == report
+    assert {r for _, r, _, _ in result.checks} >= {"not_empty", "header_contract", "no_spaces", "unique_key"}
