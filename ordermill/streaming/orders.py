@@ -46,7 +46,7 @@ def order_records_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(landing).select("value", F.col("_metadata.file_path").alias("source_file"))
     lines = lines.where(F.trim("value") != "")
-    keys = F.array_sort(F.json_object_keys("value"))
+    keys = F.array_sort(F.map_keys(F.from_json("value", "map<string,string>")))
     expected = F.array(*[F.lit(f) for f in sorted(ORDER.fields)])
     failure = F.raise_error(
         F.concat(
@@ -137,6 +137,8 @@ def start_master_maintenance(
     The output depends only on the state, so replaying a batch after a restart writes the
     same tables again.
     """
+    store.create_namespaces()
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         run = store.new_run()
         run.run_id = f"{run.run_id}-b{batch_id}"
