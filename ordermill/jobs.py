@@ -307,6 +307,11 @@ def order_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.order_file_checks(landed.order_feed(spark, data_dir), ORDER.columns)
 
 
+def order_file_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed order file: records it adds to the raw table and records landed before."""
+    return profiles.order_file_novelty(landed.order_feed(spark, data_dir), ORDER.columns)
+
+
 def workbook_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_summary(landed.customer_workbooks(spark, data_dir), CUSTOMER.fields)
 

@@ -99,8 +99,7 @@ def source_repeat_summary(sources: Sequence[tuple[str, DataFrame, str]]) -> Data
     return _union_all([repeat_summary(label, df, key) for label, df, key in sources])
 
 
-def order_file_checks(feed: DataFrame, fields: Sequence[str], order_id: str = "order_id",
-                      measures: Sequence[str] = ("discount", "price", "profit")) -> DataFrame:
+def order_file_checks(feed: DataFrame, fields: Sequence[str], order_id: str = "order_id") -> DataFrame:
     """Per landed file: earliest landing, lines, distinct lines, complete lines, bad IDs.
 
     A complete line has no NULL field and no NaN measure; a bad ID is a complete line
@@ -152,3 +151,38 @@ def source_field_names(landed: DataFrame, layout: SourceLayout) -> list[str]:
     """
     names = [c for c in landed.columns if c not in layout.metadata_columns]
     return [layout.field_for(c) if c in layout.columns else c for c in names]
+
+
+def order_file_novelty(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per landed file: its distinct records, how many no earlier file landed, and the rest.
+
+    Files are ordered by their earliest ``landed_at``, ties broken by path, so every
+    distinct record is new in exactly one file and the ``new_records`` of all files add
+    up to the number of raw order records. Records compare over ``fields`` with NULL
+    equal to NULL and NaN equal to NaN. Each record's first file is found by grouping on
+    the record, never by collecting a file or a record's files into one place.
+    """
+    fields = list(fields)
+    file_time = feed.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+    per_file_record = feed.groupBy("source_file", *fields).agg(F.count(F.lit(1)).alias("_n"))
+    first_file = (
+        per_file_record.join(file_time, "source_file")
+        .groupBy(*fields)
+        .agg(F.min(F.struct("landed_at", "source_file")).alias("_first"))
+    )
+    new_per_file = first_file.groupBy(F.col("_first.source_file").alias("source_file")).agg(
+        F.count(F.lit(1)).cast("long").alias("new_records")
+    )
+    per_file = per_file_record.groupBy("source_file").agg(
+        F.sum("_n").cast("long").alias("lines"), F.count(F.lit(1)).cast("long").alias("distinct_records")
+    )
+    joined = per_file.join(file_time, "source_file").join(new_per_file, "source_file", "left")
+    new = F.coalesce(F.col("new_records"), F.lit(0)).cast("long")
+    return joined.select(
+        "source_file",
+        "landed_at",
+        "lines",
+        "distinct_records",
+        new.alias("new_records"),
+        (F.col("distinct_records") - new).alias("repeated_records"),
+    )

@@ -90,3 +90,10 @@ def test_distinct_key_pairs_give_the_same_master(spark, sf001):
         lines, layers.customer_names(raw_customers), layers.product_groups(raw_products)
     )
     assert multiset(full) == multiset(pairs)
+
+
+def test_new_records_over_all_files_equal_the_raw_orders(spark, sf001):
+    novelty = jobs.order_file_novelty(spark, sf001)
+    total = novelty.agg(F.sum("new_records")).first()[0]
+    assert total == landed.raw_orders_frame(spark, sf001).count()
+    assert novelty.where(F.col("new_records") + F.col("repeated_records") != F.col("distinct_records")).isEmpty()
