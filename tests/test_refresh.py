@@ -9,7 +9,7 @@ from ordermill.operators.quality import QualityGateError
 from ordermill.plans.refresh import RefreshInterrupted, full_refresh
 from ordermill.sources.files import read_binary_files, read_order_json, read_product_csv
 from ordermill.sources.tables import LayerStore
-from test_golden import CUSTOMERS, ORDERS, PRODUCTS, run, write_sources
+from test_golden import ORDERS, PRODUCTS, run, write_sources
 
 
 def table_rows(store, name):

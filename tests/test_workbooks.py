@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from ordermill.layout import CUSTOMER
 from ordermill.sources import landed
