@@ -64,39 +64,48 @@ def order_line_rejects(raw_orders: DataFrame, customers: DataFrame, products: Da
     return joined.select(*fields, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def _lines_per_key(prepared: DataFrame) -> DataFrame:
+    """Usable lines per (kind, id): one pass over the lines for both foreign keys."""
+    pairs = F.array(
+        F.struct(F.lit("customer").alias("kind"), F.col("CustomerID").alias("id")),
+        F.struct(F.lit("product").alias("kind"), F.col("ProductID").alias("id")),
+    )
+    keys = usable_lines(prepared).select(F.inline(pairs))
+    return keys.groupBy("kind", "id").agg(F.count(F.lit(1)).cast("long").alias("lines"))
+
+
+def _dimension_keys(customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Every enriched dimension row as (kind, id), repeats kept."""
+    return customers.select(F.lit("customer").alias("kind"), F.col("CustomerID").alias("id")).unionByName(
+        products.select(F.lit("product").alias("kind"), F.col("ProductID").alias("id"))
+    )
+
+
 def orphan_keys(prepared: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Foreign keys of usable lines that no enriched dimension row carries, with line counts."""
-    lines = usable_lines(prepared)
-    out = []
-    for kind, key, dim in (("customer", "CustomerID", customers), ("product", "ProductID", products)):
-        per_key = lines.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
-        missing = per_key.join(dim.select(key).distinct(), key, "left_anti")
-        out.append(missing.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "lines"))
-    return out[0].unionByName(out[1])
+    known = _dimension_keys(customers, products).distinct()
+    return _lines_per_key(prepared).join(known, ["kind", "id"], "left_anti")
 
 
 def dimension_key_fanout(prepared: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Dimension IDs on two or more enriched rows, with the usable lines they multiply."""
-    lines = usable_lines(prepared)
-    out = []
-    for kind, key, dim in (("customer", "CustomerID", customers), ("product", "ProductID", products)):
-        per_row = dim.groupBy(*dim.columns).agg(F.count(F.lit(1)).alias("_n"))
-        per_key = per_row.groupBy(key).agg(
-            F.sum("_n").cast("long").alias("dim_rows"),
-            F.count(F.lit(1)).cast("long").alias("distinct_rows"),
-        ).where(F.col("dim_rows") >= 2)
-        line_counts = lines.groupBy(key).agg(F.count(F.lit(1)).alias("order_lines"))
-        joined = per_key.join(line_counts, key, "left")
-        out.append(
-            joined.select(
-                F.lit(kind).alias("kind"),
-                F.col(key).alias("id"),
-                "dim_rows",
-                "distinct_rows",
-                F.coalesce(F.col("order_lines"), F.lit(0)).cast("long").alias("order_lines"),
-            )
-        )
-    return out[0].unionByName(out[1])
+    def labelled(dim: DataFrame, kind: str, key: str, others: tuple[str, str]) -> DataFrame:
+        row = F.struct(F.col(others[0]).alias("first"), F.col(others[1]).alias("second"))
+        return dim.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), row.alias("_row"))
+
+    rows = labelled(customers, "customer", "CustomerID", ("CustomerName", "Country")).unionByName(
+        labelled(products, "product", "ProductID", ("Category", "Sub-Category"))
+    )
+    per_row = rows.groupBy("kind", "id", "_row").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_row.groupBy("kind", "id").agg(
+        F.sum("_n").cast("long").alias("dim_rows"),
+        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
+    ).where(F.col("dim_rows") >= 2)
+    joined = per_key.join(_lines_per_key(prepared), ["kind", "id"], "left")
+    return joined.select(
+        "kind", "id", "dim_rows", "distinct_rows",
+        F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("order_lines"),
+    )
 
 
 def cleaned_name_collisions(customers: DataFrame) -> DataFrame:
