@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ordermill.functions import clean_name, order_year, round_cents
 from ordermill.layout import ORDER
@@ -54,6 +55,10 @@ def prepared_order_lines(raw_orders: DataFrame) -> DataFrame:
     lines stay here and are dropped by the join step.
     """
     fields = list(ORDER.raw_names)
+    profit_type = dict((f.name, f.dataType) for f in raw_orders.schema.fields)["Profit"]
+    if not isinstance(profit_type, NumericType):
+        # Inferred from text: a value that is not a number makes the line incomplete.
+        raw_orders = raw_orders.withColumn("Profit", F.expr("try_cast(Profit AS DOUBLE)"))
     complete = raw_orders.where(complete_row(raw_orders, fields))
     return complete.select(
         *[round_cents(c).alias(c) if c == "Profit" else F.col(c) for c in fields],

@@ -11,12 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_order_json(spark: SparkSession, path: str) -> DataFrame:
-    """Read order JSON documents (one array or object per file), inferring types.
+def read_order_json(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
+    """Read order JSON files, inferring types.
 
-    Inference lists fields alphabetically, so key order inside a record does not matter.
+    By default each file is one JSON document (an array of records, or one record).
+    Pass ``json_lines=True`` for files with one record per line: read as documents,
+    such files would yield only their first record. Inference lists fields
+    alphabetically, so key order inside a record does not matter.
     """
-    return spark.read.option("multiLine", True).json(path)
+    return spark.read.option("multiLine", not json_lines).json(path)
 
 
 def read_product_csv(

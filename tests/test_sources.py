@@ -90,3 +90,28 @@ def test_csv_doubled_quotes_need_the_quote_escape(spark, scratch):
     assert intact["Product Name"] == 'a 5" b, c' and intact["State"] == "Ohio"
     shifted = read_product_csv(spark, folder).collect()[0]
     assert shifted["State"] != "Ohio"
+
+
+def test_json_lines_files_are_read_whole(spark, scratch):
+    folder = f"{scratch}/json-lines"
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/o.json", "w") as f:
+        for i in range(3):
+            f.write(json.dumps({"Row ID": i, "Profit": 1.5}) + "\n")
+    assert read_order_json(spark, folder, json_lines=True).count() == 3
+    assert read_order_json(spark, folder).count() == 1
+
+
+def test_text_profit_makes_a_line_incomplete(spark):
+    from ordermill.plans.layers import prepared_order_lines
+
+    names = list(ORDER.raw_names)
+    # Order lines made up for the test; the second carries a profit that is not a number.
+    rows = [
+        ("AB-00001", 0.1, "3/4/2020", "OR-2020-000001", 1.0, "FUR-CH-00000001", "10.075", 1, 1, "5/5/2020", "Air"),
+        ("AB-00001", 0.1, "3/4/2020", "OR-2020-000001", 1.0, "FUR-CH-00000001", "n/a", 1, 2, "5/5/2020", "Air"),
+    ]
+    schema = ", ".join(f"`{n}` {t}" for n, t in zip(names, [
+        "string", "double", "string", "string", "double", "string", "string", "bigint", "bigint", "string", "string"]))
+    got = prepared_order_lines(spark.createDataFrame(rows, schema)).collect()
+    assert [(r.RowID, r.Profit) for r in got] == [(1, 10.08)]
