@@ -15,11 +15,14 @@ from ordermill.functions import clean_name, parse_day_first_date, round_cents
 from ordermill.layout import (
     CUSTOMER,
     CUSTOMER_EN,
+    CUSTOMER_ID_LENGTH,
     MASTER_KEY,
     ORDER,
+    ORDER_ID_LENGTH,
     ORDER_MASTER,
     PRODUCT,
     PRODUCT_EN,
+    PRODUCT_ID_LENGTH,
     RAW_CUSTOMER,
     RAW_ORDER,
     RAW_PRODUCT,
@@ -249,8 +252,6 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_key_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    from ordermill.layout import CUSTOMER_ID_LENGTH, ORDER_ID_LENGTH, PRODUCT_ID_LENGTH
-
     raw = _raw_sources(spark, data_dir)
     return (
         Q.check_key_length(raw["customer"], "customer", "CustomerID", CUSTOMER_ID_LENGTH)
@@ -273,10 +274,10 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(Q.check_rules(products, "product", refresh.product_rules()))
         .unionByName(Q.check_rules(prepared, "order", refresh.order_line_rules()))
         .unionByName(
-            Q.check_rules(customers, "order", [Q.key_length_rule("CustomerID", 8, "customer_en.CustomerID")])
+            Q.check_rules(customers, "order", [Q.key_length_rule("CustomerID", CUSTOMER_ID_LENGTH, "customer_en.CustomerID")])
         )
         .unionByName(
-            Q.check_rules(products, "order", [Q.key_length_rule("ProductID", 15, "product_en.ProductID")])
+            Q.check_rules(products, "order", [Q.key_length_rule("ProductID", PRODUCT_ID_LENGTH, "product_en.ProductID")])
         )
     )
 

@@ -35,6 +35,7 @@ from ordermill.layout import (
 )
 from ordermill.operators import quality as Q
 from ordermill.operators.headers import HeaderCollisionError, normalize_headers
+from ordermill.operators.joins import broadcast_if_small
 from ordermill.operators.rows import distinct_rows
 from ordermill.plans import layers
 from ordermill.plans.reports import all_reports
@@ -143,6 +144,7 @@ def full_refresh(
     order_header: tuple[str, ...] = ORDER.columns,
     product_header: tuple[str, ...] = PRODUCT.columns,
     stop_after: str | None = None,
+    broadcast_max_rows: int = 200_000,
 ) -> RefreshResult:
     """Rebuild the seven layer tables and return their row counts and the reports.
 
@@ -150,7 +152,8 @@ def full_refresh(
     ``order_header`` and ``product_header`` (the landed column names by default; pass
     the source field names when reading JSON or CSV files directly). ``workbooks`` is a
     binary-file frame of customer workbooks. ``stop_after`` names a table after which the
-    run stops with ``RefreshInterrupted``.
+    run stops with ``RefreshInterrupted``. A dimension whose written row count is at most
+    ``broadcast_max_rows`` is broadcast to the order join; larger ones are shuffled.
     """
     spark = store.spark
     counts: dict[str, int] = {}
@@ -190,7 +193,11 @@ def full_refresh(
     prepared = layers.prepared_order_lines(store.read(RAW_ORDER)).observe(
         line_observation, *Q.rule_metrics(rules)
     )
-    enriched = layers.enriched_orders(prepared, store.read(customers_staged), store.read(products_staged))
+    enriched = layers.enriched_orders(
+        prepared,
+        broadcast_if_small(store.read(customers_staged), customers_staged.metrics["rows"], broadcast_max_rows),
+        broadcast_if_small(store.read(products_staged), products_staged.metrics["rows"], broadcast_max_rows),
+    )
     staged = store.stage(ORDER_EN, enriched)
     gate(
         ORDER_EN,
