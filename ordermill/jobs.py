@@ -201,6 +201,15 @@ def report_totals_agree(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_totals(_master(spark, data_dir))
 
 
+def late_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order year: lines landed 30+ days late and the profit figure without them."""
+    return reports.late_line_impact(
+        landed.first_landed_records(spark, data_dir),
+        layers.customer_names(landed.raw_customers_frame(spark, data_dir)),
+        layers.product_groups(landed.as_raw_names(landed.product_catalog(spark, data_dir), PRODUCT)),
+    )
+
+
 def master_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per master group: joined rows and their highest, lowest and total profit."""
     return reports.master_line_stats(

@@ -47,12 +47,13 @@ def enriched_products(raw_products: DataFrame) -> DataFrame:
     return drop_incomplete_rows(project_columns(raw_products, PRODUCT_DIM))
 
 
-def prepared_order_lines(raw_orders: DataFrame) -> DataFrame:
+def prepared_order_lines(raw_orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Complete order lines with Profit rounded to cents and the order Year appended.
 
     A line is dropped when any of its 11 fields is NULL or a measure is NaN (an empty
     string is a value). Year is NULL for text that is not a strict d/M/yyyy date; such
-    lines stay here and are dropped by the join step.
+    lines stay here and are dropped by the join step. Columns named in ``keep`` are
+    carried along after Year.
     """
     fields = list(ORDER.raw_names)
     profit_type = dict((f.name, f.dataType) for f in raw_orders.schema.fields)["Profit"]
@@ -63,6 +64,7 @@ def prepared_order_lines(raw_orders: DataFrame) -> DataFrame:
     return complete.select(
         *[round_cents(c).alias(c) if c == "Profit" else F.col(c) for c in fields],
         order_year("OrderDate").alias("Year"),
+        *keep,
     )
 
 

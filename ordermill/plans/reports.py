@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.dates import parse_day_first_date
 from ordermill.functions.money import from_cents, to_cents
+from ordermill.plans import layers
 from ordermill.operators.aggregates import group_sum_cents, sort_by_keys
 from ordermill.plans.layers import MASTER_RENAME, usable_lines
 from ordermill.operators.joins import join_complete_matches
@@ -110,3 +112,54 @@ def master_line_stats(prepared: DataFrame, customers: DataFrame, products: DataF
         "Year", "Product_Category", "Product_Sub_Category", "CustomerName",
         "lines", "max_profit", "min_profit", "sum_profit",
     )
+
+
+def late_line_impact(
+    records: DataFrame, customers: DataFrame, products: DataFrame, late_days: int = 30
+) -> DataFrame:
+    """Per order year: usable lines, lines that landed late, and the report with and without them.
+
+    ``records`` are distinct raw order records with ``first_landed``, the earliest time
+    the record landed. A line is late when it landed ``late_days`` or more days after its
+    order date. ``profit`` is the profit-by-year figure; ``on_time_profit`` the same
+    figure had late lines never arrived, so the difference is what late lines changed.
+    Lines are reduced per (customer, product, year, lateness) before any join; the line
+    counts join distinct dimension keys only, so repeated dimension rows never inflate them.
+    """
+    prepared = layers.usable_lines(layers.prepared_order_lines(records, keep=("first_landed",)))
+    delay = F.datediff(F.to_date("first_landed"), parse_day_first_date("OrderDate"))
+    reduced = (
+        prepared.withColumn("_delay", delay)
+        .withColumn("_late", F.col("_delay") >= F.lit(late_days))
+        .groupBy("CustomerID", "ProductID", "Year", "_late")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.max("Profit").alias("_max"),
+            F.max("_delay").alias("_max_delay"),
+        )
+    )
+    matched = reduced.join(customers.select("CustomerID").distinct(), "CustomerID", "left_semi").join(
+        products.select("ProductID").distinct(), "ProductID", "left_semi"
+    )
+    counts = matched.groupBy("Year").agg(
+        F.sum("_n").cast("long").alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("_late"), F.col("_n"))), F.lit(0)).cast("long").alias("late_lines"),
+        F.max("_max_delay").cast("int").alias("max_delay_days"),
+    )
+    groups = join_complete_matches(
+        reduced,
+        [
+            (customers.select("CustomerID", "CustomerName"), "CustomerID"),
+            (products.select("ProductID", "Category", "Sub-Category"), "ProductID"),
+        ],
+    ).groupBy("Year", "Category", "Sub-Category", "CustomerName").agg(
+        F.max("_max").alias("_all"),
+        F.max(F.when(~F.col("_late"), F.col("_max"))).alias("_on_time"),
+    )
+    figures = groups.groupBy("Year").agg(
+        from_cents(F.sum(to_cents("_all"))).alias("profit"),
+        from_cents(F.coalesce(F.sum(to_cents("_on_time")), F.lit(0))).alias("on_time_profit"),
+    )
+    return sort_by_keys(counts.join(figures, "Year"), ("Year",)).select(
+        "Year", "lines", "late_lines", "max_delay_days", "profit", "on_time_profit"
+    )

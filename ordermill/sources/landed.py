@@ -76,3 +76,12 @@ def order_lines_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     Only valid where repeats cannot change the answer, such as a per-group maximum.
     """
     return as_raw_names(order_feed(spark, data_dir), ORDER)
+
+
+def first_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct order records, raw-layer names, with ``first_landed``: their earliest landing."""
+    feed = order_feed(spark, data_dir)
+    records = feed.groupBy(*ORDER.columns).agg(F.min("landed_at").alias("first_landed"))
+    return records.select(
+        *[F.col(c).alias(n) for c, n in zip(ORDER.columns, ORDER.raw_names)], "first_landed"
+    )
