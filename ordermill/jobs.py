@@ -181,18 +181,22 @@ def order_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reports ----------------------------------------------------------------------------
 def profit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the master's per-group maximum profit per order year, in year order."""
     return reports.profit_by_year(_master(spark, data_dir))
 
 
 def profit_by_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the master profit per order year and product category, in key order."""
     return reports.profit_by_year_category(_master(spark, data_dir))
 
 
 def profit_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the master profit per cleaned customer name, in name order."""
     return reports.profit_by_customer(_master(spark, data_dir))
 
 
 def profit_by_year_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the master profit per order year and cleaned customer name, in key order."""
     return reports.profit_by_year_customer(_master(spark, data_dir))
 
 
@@ -219,11 +223,13 @@ def master_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Quality checks -----------------------------------------------------------------------
 def check_not_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each source holds at least one row (reads at most one row each)."""
     frames = [Q.check_not_empty(df, label) for label, df in _labelled_sources(spark, data_dir)]
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
 def check_header_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each source's columns equal its expected header, position by position."""
     return Q.check_header_contract(
         spark,
         [(label, df.columns, layout.columns) for (label, df), layout in zip(_labelled_sources(spark, data_dir), SOURCES)],
@@ -231,6 +237,7 @@ def check_header_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_header_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source field names that would still hold a space after the raw-layer rename."""
     return Q.check_header_spaces(
         spark,
         [
@@ -252,6 +259,7 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of the required columns of the raw customer, product and order tables."""
     raw = _raw_sources(spark, data_dir)
     return (
         Q.check_not_null(raw["customer"], "customer", ["CustomerName", "Country", "CustomerID"])
@@ -261,6 +269,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_key_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows whose key is NULL or not 8 (customer), 15 (product) or 14 (order) characters."""
     raw = _raw_sources(spark, data_dir)
     return (
         Q.check_key_length(raw["customer"], "customer", "CustomerID", CUSTOMER_ID_LENGTH)
@@ -270,6 +279,7 @@ def check_key_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_master_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the master table's four-column key is unique."""
     return Q.check_unique_key(_master(spark, data_dir), ORDER_MASTER, MASTER_KEY)
 
 
@@ -293,10 +303,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Profiles -----------------------------------------------------------------------------
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and NaN counts of every source column."""
     return profiles.null_profile(_labelled_sources(spark, data_dir))
 
 
 def key_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per key length of the raw tables' identifiers, to find malformed keys."""
     raw = _raw_sources(spark, data_dir)
     return profiles.key_length_profile(
         [
@@ -308,12 +320,14 @@ def key_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_repeat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats and repeated keys in each source."""
     return profiles.source_repeat_summary(
         [(label, df, layout.key_column) for (label, df), layout in zip(_labelled_sources(spark, data_dir), SOURCES)]
     )
 
 
 def order_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed order file: lines, distinct and complete lines, malformed order IDs, pass flag."""
     return profiles.order_file_checks(landed.order_feed(spark, data_dir), ORDER.columns)
 
 
@@ -323,11 +337,13 @@ def order_file_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer workbook: its header row, data row count and whether the header matches."""
     return header_summary(landed.customer_workbooks(spark, data_dir), CUSTOMER.fields)
 
 
 # Rejects and key diagnostics ----------------------------------------------------------------
 def customers_missing_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw customer rows without a Customer ID, repeats kept, for review."""
     return rejects.customers_missing_id(landed.raw_customers_frame(spark, data_dir))
 
 
@@ -353,16 +369,19 @@ def order_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer and product IDs of usable lines that match no dimension row, with lines lost."""
     return rejects.orphan_keys(_prepared(spark, data_dir), _customers(spark, data_dir), _products(spark, data_dir))
 
 
 def dimension_key_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension IDs on several enriched rows, which multiply order lines in the join."""
     return rejects.dimension_key_fanout(
         _prepared(spark, data_dir), _customers(spark, data_dir), _products(spark, data_dir)
     )
 
 
 def cleaned_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned customer names shared by several customer IDs, which the reports merge."""
     return rejects.cleaned_name_collisions(_customers(spark, data_dir))
 
 
