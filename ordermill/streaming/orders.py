@@ -21,6 +21,7 @@ from ordermill.layout import MASTER_COLUMNS, ORDER, ORDER_MASTER
 from ordermill.plans import layers
 from ordermill.plans.reports import profit_by_year
 from ordermill.sources.tables import LayerStore
+from ordermill.streaming import settings
 
 # Declared types of the order JSON fields, in source order.
 ORDER_FIELD_TYPES = {
@@ -90,11 +91,14 @@ def start_raw_order_landing(
     target: str,
     checkpoint: str,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each new distinct order record to the raw order table at ``target``.
 
     The file sink commits each micro-batch once (its log lives beside the data), so
-    readers of ``target`` see whole batches only.
+    readers of ``target`` see whole batches only. ``state_partitions`` sizes the
+    deduplication state when the stream first starts (default: the session's shuffle
+    partitions).
     """
     writer = (
         distinct_new_records(records)
@@ -104,7 +108,8 @@ def start_raw_order_landing(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(target)
+    with settings.state_partitions(records.sparkSession, state_partitions):
+        return writer.start(target)
 
 
 def master_stream(records: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -128,6 +133,7 @@ def start_master_maintenance(
     checkpoint: str,
     available_now: bool = True,
     report_table: str | None = "profit_by_year",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``order_master`` (and the profit-by-year report) current as order files land.
 
@@ -135,7 +141,8 @@ def start_master_maintenance(
     late line raises its own year's group. After every batch the whole master is written
     from that state to a new folder and published, then the report is rebuilt from it.
     The output depends only on the state, so replaying a batch after a restart writes the
-    same tables again.
+    same tables again. ``state_partitions`` sizes the group state when the stream first
+    starts (default: the session's shuffle partitions).
     """
     store.create_namespaces()
 
@@ -156,4 +163,5 @@ def start_master_maintenance(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with settings.state_partitions(records.sparkSession, state_partitions):
+        return writer.start()

@@ -129,3 +129,14 @@ def test_customer_landing_fails_on_a_wrong_header(spark, base):
     query = customer_streams.start_customer_landing(books, f"{base}/raw", f"{base}/cp")
     with pytest.raises(Exception, match="renamed.xlsx"):
         query.awaitTermination()
+
+
+def test_state_partitions_apply_to_the_stream_only(spark, base):
+    landing = f"{base}/landing"
+    write_lines(landing, "a.json", FIRST)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    records = order_streams.order_records_stream(spark, landing)
+    query = order_streams.start_raw_order_landing(records, f"{base}/raw", f"{base}/cp", state_partitions=3)
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert sorted(os.listdir(f"{base}/cp/state/0")) == ["0", "1", "2", "_metadata"]
