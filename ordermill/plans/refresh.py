@@ -20,6 +20,7 @@ from ordermill.layout import (
     CUSTOMER,
     CUSTOMER_EN,
     CUSTOMER_ID_LENGTH,
+    MASTER_COLUMNS,
     MASTER_KEY,
     ORDER,
     ORDER_EN,
@@ -166,23 +167,27 @@ def full_refresh(
 
     store.create_namespaces()
 
+    # Each stage reads the folders this run wrote, never the catalog name, so a job
+    # publishing the same tables meanwhile cannot mix its rows into this run.
     order_fields = orders.select(*[c for c in orders.columns if c not in ORDER.metadata_columns])
-    done(land(store, RAW_ORDER, order_fields, ORDER, order_header, dedupe=True, gate=gate))
-    done(land(store, RAW_PRODUCT, products, PRODUCT, product_header, dedupe=True, gate=gate))
+    raw_orders = land(store, RAW_ORDER, order_fields, ORDER, order_header, dedupe=True, gate=gate)
+    done(raw_orders)
+    raw_products = land(store, RAW_PRODUCT, products, PRODUCT, product_header, dedupe=True, gate=gate)
+    done(raw_products)
 
     decoded = decode_rows(workbooks, CUSTOMER.fields).select(*CUSTOMER.fields)
     renamed = check_landing_header(RAW_CUSTOMER, decoded, CUSTOMER, CUSTOMER.fields, CUSTOMER.fields, gate)
-    staged = store.stage(RAW_CUSTOMER, renamed)
-    gate(RAW_CUSTOMER, [(CUSTOMER.name, Q.NOT_EMPTY, None, 0 if staged.metrics["rows"] else 1)])
-    store.publish(staged)
-    done(staged)
+    raw_customers = store.stage(RAW_CUSTOMER, renamed)
+    gate(RAW_CUSTOMER, [(CUSTOMER.name, Q.NOT_EMPTY, None, 0 if raw_customers.metrics["rows"] else 1)])
+    store.publish(raw_customers)
+    done(raw_customers)
 
     customers_staged = write_checked(
-        store, CUSTOMER_EN, layers.enriched_customers(store.read(RAW_CUSTOMER)), "customer", customer_rules(), gate
+        store, CUSTOMER_EN, layers.enriched_customers(store.read(raw_customers)), "customer", customer_rules(), gate
     )
     done(customers_staged)
     products_staged = write_checked(
-        store, PRODUCT_EN, layers.enriched_products(store.read(RAW_PRODUCT)), "product", product_rules(), gate
+        store, PRODUCT_EN, layers.enriched_products(store.read(raw_products)), "product", product_rules(), gate
     )
     done(products_staged)
 
@@ -190,7 +195,7 @@ def full_refresh(
     # is written), and the dimensions' key lengths, which their own suites counted.
     rules = order_line_rules()
     line_observation = Observation(f"order_lines_{store.run_id}")
-    prepared = layers.prepared_order_lines(store.read(RAW_ORDER)).observe(
+    prepared = layers.prepared_order_lines(store.read(raw_orders)).observe(
         line_observation, *Q.rule_metrics(rules)
     )
     enriched = layers.enriched_orders(
@@ -198,7 +203,7 @@ def full_refresh(
         broadcast_if_small(store.read(customers_staged), customers_staged.metrics["rows"], broadcast_max_rows),
         broadcast_if_small(store.read(products_staged), products_staged.metrics["rows"], broadcast_max_rows),
     )
-    staged = store.stage(ORDER_EN, enriched)
+    order_en = store.stage(ORDER_EN, enriched)
     gate(
         ORDER_EN,
         Q.rules_from_metrics("order", rules, line_observation.get)
@@ -207,17 +212,15 @@ def full_refresh(
             ("order", Q.KEY_LENGTH, "product_en.ProductID", key_violations(products_staged, product_rules())),
         ],
     )
-    store.publish(staged)
-    done(staged)
+    store.publish(order_en)
+    done(order_en)
 
-    master = layers.master_from_enriched(store.read(ORDER_EN)).select(
-        "Year", "Product_Category", "Product_Sub_Category", "CustomerName", "Profit"
-    )
-    staged = store.stage(ORDER_MASTER, master)
-    gate(ORDER_MASTER, Q.check_unique_key(store.read(staged), ORDER_MASTER, MASTER_KEY).collect())
-    store.publish(staged)
-    done(staged)
+    master = layers.master_from_enriched(store.read(order_en)).select(*MASTER_COLUMNS)
+    order_master = store.stage(ORDER_MASTER, master)
+    gate(ORDER_MASTER, Q.check_unique_key(store.read(order_master), ORDER_MASTER, MASTER_KEY).collect())
+    store.publish(order_master)
+    done(order_master)
 
-    reports = all_reports(store.read(ORDER_MASTER))
+    reports = all_reports(store.read(order_master))
     tables = spark.createDataFrame([(t, counts[t]) for t in counts], TABLE_COUNTS_SCHEMA)
     return RefreshResult(tables=tables, reports=reports, counts=counts, checks=gate.rows)
