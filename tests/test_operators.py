@@ -61,3 +61,12 @@ def test_broadcast_only_below_the_proven_size(spark):
     assert "broadcast" in small._jdf.queryExecution().optimizedPlan().toString().lower()
     assert "broadcast" not in large._jdf.queryExecution().optimizedPlan().toString().lower()
     assert small.count() == large.count() == 1000
+
+
+def test_command_line_lists_every_job():
+    from ordermill import jobs
+    from ordermill.__main__ import job_names
+
+    names = job_names()
+    assert "profit_by_year" in names and "full_refresh" in names
+    assert all(callable(getattr(jobs, n)) for n in names)
