@@ -142,7 +142,8 @@ def _cell_value(cell: ElementTree.Element, strings: Sequence[str]) -> str | None
 def iter_sheet_rows(content: bytes) -> Iterator[list[str | None]]:
     """Rows of a workbook's first sheet as lists of cell texts, in sheet order.
 
-    A row is as long as its last filled cell; skipped cells are None.
+    A row is as long as its last filled cell; skipped cells, and cells present without a
+    value, are None.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         sheet, strings_part = _first_sheet_and_strings(book)
@@ -159,7 +160,8 @@ def iter_sheet_rows(content: bytes) -> Iterator[list[str | None]]:
                     idx = _column_index(cell.get("r"), position)
                     cells[idx] = _cell_value(cell, strings)
                     position = idx + 1
-                width = max(cells) + 1 if cells else 0
+                filled = [i for i, v in cells.items() if v is not None]
+                width = max(filled) + 1 if filled else 0
                 yield [cells.get(i) for i in range(width)]
                 elem.clear()
 

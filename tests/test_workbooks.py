@@ -62,3 +62,21 @@ def test_landed_workbooks_equal_the_roster(spark, sf001):
     roster = landed.as_source_fields(landed.customer_roster(spark, sf001), CUSTOMER)
     assert decoded.count() == roster.count()
     assert decoded.exceptAll(roster).isEmpty() and roster.exceptAll(decoded).isEmpty()
+
+
+def test_header_ends_at_the_last_filled_cell():
+    import io
+    import zipfile
+
+    content = workbook([HEADER] + ROWS[:1])
+    book = zipfile.ZipFile(io.BytesIO(content))
+    parts = {n: book.read(n) for n in book.namelist()}
+    sheet = parts["xl/worksheets/data.xml"].decode()
+    # An empty styled cell after the last header cell, as spreadsheet programs write them.
+    parts["xl/worksheets/data.xml"] = sheet.replace('</row><row r="2">', '<c r="M1" s="1"/></row><row r="2">', 1).encode()
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        for n, data in parts.items():
+            z.writestr(n, data)
+    rows = list(iter_sheet_rows(out.getvalue()))
+    assert rows[0] == HEADER
