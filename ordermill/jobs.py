@@ -347,6 +347,11 @@ def customers_missing_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.customers_missing_id(landed.raw_customers_frame(spark, data_dir))
 
 
+def products_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw product rows (distinct records) without a Category, for review."""
+    return rejects.products_missing_category(landed.raw_products_frame(spark, data_dir))
+
+
 def customer_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine raw customer rows the enriched layer drops, with their reason."""
     store = _store(spark)

@@ -21,6 +21,11 @@ def customers_missing_id(raw_customers: DataFrame) -> DataFrame:
     return find_null_rows(raw_customers, "CustomerID")
 
 
+def products_missing_category(raw_products: DataFrame) -> DataFrame:
+    """Raw product rows without a Category, which the enriched products drop."""
+    return find_null_rows(raw_products, "Category")
+
+
 def customer_rejects(raw_customers: DataFrame) -> DataFrame:
     """Raw customer rows the enriched customers drop, with the first reason that applies."""
     reason = (
