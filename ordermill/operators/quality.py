@@ -69,9 +69,14 @@ def header_contract_violations(actual: Sequence[str], expected: Sequence[str]) -
     )
 
 
+def spaced_names(names: Sequence[str]) -> int:
+    """Column names that hold a U+0020 space, as a frame about to be written must not."""
+    return sum(1 for n in names if " " in n)
+
+
 def header_space_violations(names: Sequence[str]) -> int:
-    """Names that still hold a U+0020 space after the raw-layer rename."""
-    return sum(1 for n in names if " " in normalized_name(n))
+    """Source names that would still hold a U+0020 space after the raw-layer rename."""
+    return spaced_names([normalized_name(n) for n in names])
 
 
 def report_rows(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -88,7 +88,7 @@ def check_landing_header(stage: str, source: DataFrame, layout: SourceLayout, ex
         renamed = normalize_headers(source.toDF(*fields))
     except HeaderCollisionError as exc:
         raise Q.QualityGateError(f"stage {stage} failed check: {layout.name}.{Q.NO_SPACES} ({exc})") from exc
-    gate(stage, [(layout.name, Q.NO_SPACES, None, Q.header_space_violations(renamed.columns))])
+    gate(stage, [(layout.name, Q.NO_SPACES, None, Q.spaced_names(renamed.columns))])
     return renamed
 
 

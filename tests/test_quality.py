@@ -23,6 +23,9 @@ def test_header_contract_counts_positions():
 
 def test_header_spaces_and_collisions(spark):
     assert Q.header_space_violations(["Customer ID", "Sub-Category", "a\tb"]) == 0
+    # A frame before the rename still carries spaced names and fails the write gate.
+    assert Q.spaced_names(["Customer ID", "Sub-Category", "Order ID"]) == 2
+    assert Q.spaced_names(["CustomerID", "Sub-Category", "a\tb"]) == 0
     df = spark.createDataFrame([(1, 2)], "`a b` int, `ab` int")
     with pytest.raises(HeaderCollisionError):
         normalize_headers(df)
