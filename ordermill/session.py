@@ -55,14 +55,18 @@ def warehouse_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the warehouse is set, so checkpoints
-    stay on shared storage rather than on one machine's disk.
+    When the session names none, a folder under the warehouse is used (and set as the
+    context's checkpoint folder where the session has one), so checkpoints stay on shared
+    storage rather than on one machine's disk.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext, such as Spark Connect
+        context = None
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    if not named:
-        named = f"{warehouse_root(spark)}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(named)
+    named = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/_checkpoints"
+    if context is not None:
+        context.setCheckpointDir(named)
     return named.rstrip("/")
