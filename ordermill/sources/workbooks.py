@@ -245,3 +245,28 @@ def header_summary(workbooks: DataFrame, expected: Sequence[str]) -> DataFrame:
     return summary.withColumn(
         "matches", F.coalesce(F.col("header") == expected_col, F.lit(False))
     )
+
+
+def first_header(workbooks: DataFrame) -> list[str | None]:
+    """Header row of the first workbook in path order, read by one small job.
+
+    Only that workbook's content reaches the decoder; every other row is dropped by the
+    ordered limit before any decoding.
+    """
+    first = workbooks.select("path", "content").orderBy("path").limit(1)
+    row = header_summary(first, []).first()
+    if row is None:
+        raise ValueError("no workbooks to read a header from")
+    return list(row["header"] or [])
+
+
+def read_workbook_rows(workbooks: DataFrame, header=None) -> DataFrame:
+    """Data rows of every workbook as a table whose columns are the header's cells.
+
+    With no ``header`` given, the first workbook's header row is used, and every other
+    workbook must repeat it exactly or the job fails naming the file.
+    """
+    header = list(header) if header is not None else first_header(workbooks)
+    if not header or any(h is None for h in header):
+        raise ValueError(f"workbook header has empty cells: {header!r}")
+    return decode_rows(workbooks, header).drop("path", "sheet_row")

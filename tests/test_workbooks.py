@@ -80,3 +80,16 @@ def test_header_ends_at_the_last_filled_cell():
             z.writestr(n, data)
     rows = list(iter_sheet_rows(out.getvalue()))
     assert rows[0] == HEADER
+
+
+def test_header_is_taken_from_the_first_workbook_and_checked_in_the_others(spark):
+    from ordermill.sources.workbooks import read_workbook_rows
+
+    # A made-up two-column sheet layout.
+    files = [("a.xlsx", workbook([["Code", "Label"], ["1", "x"]])), ("b.xlsx", workbook([["Code", "Label"], ["2", None]]))]
+    df = read_workbook_rows(frame(spark, files))
+    assert df.columns == ["Code", "Label"]
+    assert sorted(tuple(r) for r in df.collect()) == [("1", "x"), ("2", None)]
+    bad = files + [("c.xlsx", workbook([["Code", "Name"], ["3", "z"]]))]
+    with pytest.raises(Exception, match="c.xlsx"):
+        read_workbook_rows(frame(spark, bad)).collect()
