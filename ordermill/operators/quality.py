@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from ordermill.functions.keys import lacks_length
 from ordermill.operators.aggregates import group_count_having
+from ordermill.operators.frames import literal_rows
 from ordermill.layout import normalized_name
 
 REPORT_SCHEMA = T.StructType(
@@ -82,7 +83,7 @@ def header_space_violations(names: Sequence[str]) -> int:
 def report_rows(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A report from (table_name, rule, column_name, violations) tuples."""
     data = [(t, r, c, int(v), int(v) == 0) for t, r, c, v in rows]
-    return spark.createDataFrame(data, REPORT_SCHEMA)
+    return literal_rows(spark, data, REPORT_SCHEMA)
 
 
 def check_header_contract(spark: SparkSession, sources: Sequence[tuple[str, Sequence[str], Sequence[str]]]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ordermill.functions.keys import lacks_length
 from ordermill.layout import ORDER_ID_LENGTH, SourceLayout, normalized_name
+from ordermill.operators.frames import literal_rows
 from ordermill.operators.headers import collisions
 from ordermill.operators.rows import complete_row
 
@@ -141,7 +142,7 @@ def header_renames(spark: SparkSession, sources: Sequence[tuple[str, Sequence[st
         for i, name in enumerate(names, start=1):
             norm = normalized_name(name)
             rows.append((label, i, name, norm, norm in clash))
-    return spark.createDataFrame(rows, NORMALIZED_SCHEMA)
+    return literal_rows(spark, rows, NORMALIZED_SCHEMA)
 
 
 def source_field_names(landed: DataFrame, layout: SourceLayout) -> list[str]:

@@ -36,6 +36,7 @@ from ordermill.layout import (
 )
 from ordermill.operators import quality as Q
 from ordermill.operators.headers import HeaderCollisionError, normalize_headers
+from ordermill.operators.frames import literal_rows
 from ordermill.operators.joins import broadcast_if_small
 from ordermill.operators.rows import distinct_rows
 from ordermill.plans import layers
@@ -222,5 +223,5 @@ def full_refresh(
     done(order_master)
 
     reports = all_reports(store.read(order_master))
-    tables = spark.createDataFrame([(t, counts[t]) for t in counts], TABLE_COUNTS_SCHEMA)
+    tables = literal_rows(spark, [(t, counts[t]) for t in counts], TABLE_COUNTS_SCHEMA)
     return RefreshResult(tables=tables, reports=reports, counts=counts, checks=gate.rows)

@@ -174,7 +174,12 @@ def _ship_by_value() -> None:
 
 
 def _spread(workbooks: DataFrame) -> DataFrame:
-    """One shuffle that spreads workbooks over tasks by path before decoding."""
+    """One shuffle that spreads workbooks over tasks by path before decoding.
+
+    Decoding costs CPU per workbook rather than per byte, so the task count is fixed at
+    the shuffle partition count instead of being coalesced by size: workbooks spread
+    over every core however small they are.
+    """
     _ship_by_value()
     n = max(1, int(workbooks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return workbooks.select("path", "content").repartition(n, "path")

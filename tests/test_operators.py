@@ -70,3 +70,16 @@ def test_command_line_lists_every_job():
     names = job_names()
     assert "profit_by_year" in names and "full_refresh" in names
     assert all(callable(getattr(jobs, n)) for n in names)
+
+
+def test_literal_rows_keep_schema_and_nulls(spark):
+    from pyspark.sql import types as T
+
+    from ordermill.operators.frames import literal_rows
+
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("n", T.LongType()),
+                           T.StructField("ok", T.BooleanType())])
+    df = literal_rows(spark, [("x", 1, True), (None, None, None)], schema)
+    assert df.schema.simpleString() == schema.simpleString()
+    assert [tuple(r) for r in df.collect()] == [("x", 1, True), (None, None, None)]
+    assert literal_rows(spark, [], schema).count() == 0
