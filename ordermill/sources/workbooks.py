@@ -173,16 +173,26 @@ def _ship_by_value() -> None:
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _decode_tasks(workbooks: DataFrame) -> int:
+    """Two decoding tasks per core of the cluster, at most the shuffle partition count."""
+    spark = workbooks.sparkSession
+    partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    try:
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext, such as Spark Connect
+        return partitions
+    return max(1, min(partitions, 2 * cores))
+
+
 def _spread(workbooks: DataFrame) -> DataFrame:
     """One shuffle that spreads workbooks over tasks by path before decoding.
 
-    Decoding costs CPU per workbook rather than per byte, so the task count is fixed at
-    the shuffle partition count instead of being coalesced by size: workbooks spread
-    over every core however small they are.
+    Decoding costs CPU per workbook rather than per byte, so the task count follows the
+    cluster's cores instead of being coalesced by size: workbooks spread over every core
+    however small they are, with two tasks per core to even out unequal workbooks.
     """
     _ship_by_value()
-    n = max(1, int(workbooks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return workbooks.select("path", "content").repartition(n, "path")
+    return workbooks.select("path", "content").repartition(_decode_tasks(workbooks), "path")
 
 
 def decode_rows(workbooks: DataFrame, header: Sequence[str], names: Sequence[str] | None = None) -> DataFrame:
