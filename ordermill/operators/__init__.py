@@ -1,0 +1 @@
+"""DataFrame operators: header renames, row filters, joins, aggregates, quality checks."""
