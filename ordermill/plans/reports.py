@@ -1,7 +1,8 @@
-"""Profit reports over the master table, and the checks that explain them.
+"""Profit reports over the master table, and the analyses that explain them.
 
 Each report sums the master Profit (the per-group maximum line profit) per key, exactly
-in cents, and sorts by its keys with strings in code-point order.
+in cents, and sorts by its keys with strings in code-point order. The analyses show the
+joined rows behind each master group and how much late-landing lines move the figures.
 """
 
 from __future__ import annotations
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import parse_day_first_date
 from ordermill.functions.money import from_cents, to_cents
-from ordermill.plans import layers
 from ordermill.operators.aggregates import group_sum_cents, sort_by_keys
-from ordermill.plans.layers import MASTER_RENAME, usable_lines
 from ordermill.operators.joins import join_complete_matches
+from ordermill.plans import layers
+from ordermill.plans.layers import MASTER_RENAME, usable_lines
 
 REPORT_KEYS = {
     "profit_by_year": ("Year",),
@@ -30,18 +31,22 @@ def profit_report(master: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 
 def profit_by_year(master: DataFrame) -> DataFrame:
+    """Master profit summed per order year."""
     return profit_report(master, REPORT_KEYS["profit_by_year"])
 
 
 def profit_by_year_category(master: DataFrame) -> DataFrame:
+    """Master profit summed per order year and product category."""
     return profit_report(master, REPORT_KEYS["profit_by_year_category"])
 
 
 def profit_by_customer(master: DataFrame) -> DataFrame:
+    """Master profit summed per cleaned customer name."""
     return profit_report(master, REPORT_KEYS["profit_by_customer"])
 
 
 def profit_by_year_customer(master: DataFrame) -> DataFrame:
+    """Master profit summed per order year and cleaned customer name."""
     return profit_report(master, REPORT_KEYS["profit_by_year_customer"])
 
 
