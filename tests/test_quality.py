@@ -64,3 +64,14 @@ def test_enforce_names_stage_and_check():
     Q.enforce("raw.order", [("order", "not_empty", None, 0)])
     with pytest.raises(Q.QualityGateError, match=r"stage product_en failed check: product.key_length\(ProductID\)"):
         Q.enforce("product_en", [("product", "key_length", "ProductID", 2)])
+
+
+def test_suites_check_every_listed_column(spark):
+    from ordermill.plans.refresh import customer_rules, product_rules
+
+    customers = spark.createDataFrame([("AnnLee", None, "AA-00001")], "CustomerName string, Country string, CustomerID string")
+    report = {(r.rule, r.column_name): r.violations for r in Q.check_rules(customers, "customer", customer_rules()).collect()}
+    assert report[("not_null", "Country")] == 1 and report[("not_null", "CustomerName")] == 0
+    products = spark.createDataFrame([("Office", None, "OFF-AR-00000004")], "Category string, `Sub-Category` string, ProductID string")
+    report = {(r.rule, r.column_name): r.violations for r in Q.check_rules(products, "product", product_rules()).collect()}
+    assert report[("not_null", "Sub-Category")] == 1 and report[("key_length", "ProductID")] == 0
