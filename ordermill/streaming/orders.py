@@ -113,6 +113,43 @@ def start_raw_order_landing(
         return writer.start(target)
 
 
+def start_batch_distinct(
+    records: DataFrame,
+    staging: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """First hop of a skew-safe landing: each micro-batch made distinct on its own.
+
+    Every micro-batch of records is deduplicated as a batch DataFrame (map-side first,
+    with adaptive execution), so copies of one record inside a batch collapse before any
+    shuffle, and is written to ``staging/batch=<id>``. A replayed batch rewrites its own
+    folder. Feed ``staged_records_stream(staging)`` to ``start_raw_order_landing``: there
+    a record arrives at most once per staged batch, so no single deduplication task gets
+    a hot record's copies.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*ORDER.raw_names).distinct().write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+RAW_ORDER_SCHEMA = T.StructType(
+    [T.StructField(n, ORDER_FIELD_TYPES[f]) for f, n in zip(ORDER.fields, ORDER.raw_names)]
+)
+
+
+def staged_records_stream(spark: SparkSession, staging: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Records written by ``start_batch_distinct``, as a stream, oldest files first."""
+    reader = spark.readStream.schema(RAW_ORDER_SCHEMA).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(staging).select(*ORDER.raw_names)
+
+
 def master_stream(
     records: DataFrame, customers: DataFrame, products: DataFrame, broadcast_max_rows: int | None = 200_000
 ) -> DataFrame:

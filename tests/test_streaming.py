@@ -140,3 +140,22 @@ def test_state_partitions_apply_to_the_stream_only(spark, base):
     query.awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert sorted(os.listdir(f"{base}/cp/state/0")) == ["0", "1", "2", "_metadata"]
+
+
+def test_two_hop_landing_collapses_hot_copies_first(spark, base):
+    landing = f"{base}/landing"
+    # One made-up record copied many times in one file, plus the usual odd rows.
+    write_lines(landing, "hot.json", [record(77, profit=5.0)] * 500 + FIRST)
+    write_lines(landing, "b.json", SECOND + [record(77, profit=5.0)] * 50)
+    records = order_streams.order_records_stream(spark, landing, max_files_per_trigger=1)
+    order_streams.start_batch_distinct(records, f"{base}/staged", f"{base}/cp1").awaitTermination()
+    staged = spark.read.parquet(f"{base}/staged")
+    per_batch = staged.groupBy("batch", *ORDER.raw_names).count().agg(F.max("count")).first()[0]
+    assert per_batch == 1
+    order_streams.start_raw_order_landing(
+        order_streams.staged_records_stream(spark, f"{base}/staged"), f"{base}/raw", f"{base}/cp2"
+    ).awaitTermination()
+    got = spark.read.parquet(f"{base}/raw")
+    expected = batch_raw(spark, landing)
+    assert got.count() == expected.count() == 5
+    assert got.exceptAll(expected).isEmpty()
