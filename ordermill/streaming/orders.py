@@ -150,6 +150,58 @@ def staged_records_stream(spark: SparkSession, staging: str, max_files_per_trigg
     return reader.parquet(staging).select(*ORDER.raw_names)
 
 
+MASTER_SCHEMA = T.StructType(
+    [
+        T.StructField("Year", T.IntegerType()),
+        T.StructField("Product_Category", T.StringType()),
+        T.StructField("Product_Sub_Category", T.StringType()),
+        T.StructField("CustomerName", T.StringType()),
+        T.StructField("Profit", T.DoubleType()),
+    ]
+)
+
+
+def start_batch_master_maxima(
+    records: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    staging: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """First hop of a skew-safe master: each micro-batch's own master maxima, staged.
+
+    Every micro-batch runs as a batch job: lines are reduced per customer, product and
+    year on the map side, joined to the dimensions with adaptive execution (broadcast
+    when small, skewed keys split otherwise) and grouped to master rows, which are
+    written to ``staging/batch=<id>``. A replayed batch rewrites its own folder; maxima
+    are idempotent, so reading a batch twice changes nothing downstream.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        maxima = layers.master_from_lines(batch.select(*ORDER.raw_names), customers, products)
+        maxima.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def staged_master_stream(spark: SparkSession, staging: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Master rows written by ``start_batch_master_maxima``, as a stream."""
+    reader = spark.readStream.schema(MASTER_SCHEMA).option("maxFileAge", "36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(staging).select(*MASTER_COLUMNS)
+
+
+def running_master(maxima: DataFrame) -> DataFrame:
+    """Highest Profit per master key over all staged maxima seen so far."""
+    return maxima.groupBy("Year", "Product_Category", "Product_Sub_Category", "CustomerName").agg(
+        F.max("Profit").alias("Profit")
+    ).select(*MASTER_COLUMNS)
+
+
 def master_stream(
     records: DataFrame, customers: DataFrame, products: DataFrame, broadcast_max_rows: int | None = 200_000
 ) -> DataFrame:
@@ -173,8 +225,8 @@ def master_stream(
 
 def start_master_maintenance(
     records: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
+    customers: DataFrame | None,
+    products: DataFrame | None,
     store: LayerStore,
     checkpoint: str,
     available_now: bool = True,
@@ -190,6 +242,10 @@ def start_master_maintenance(
     The output depends only on the state, so replaying a batch after a restart writes the
     same tables again. ``state_partitions`` sizes the group state when the stream first
     starts (default: the session's shuffle partitions).
+
+    ``records`` are order records joined here to ``customers`` and ``products``; or, with
+    both dimensions None, master rows from ``staged_master_stream``, whose per-batch maxima
+    are folded into the running maxima without any join in the stream.
     """
     store.create_namespaces()
 
@@ -203,7 +259,11 @@ def start_master_maintenance(
             run.publish(report)
 
     writer = (
-        master_stream(records, customers, products, broadcast_max_rows)
+        (
+            running_master(records)
+            if customers is None and products is None
+            else master_stream(records, customers, products, broadcast_max_rows)
+        )
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)

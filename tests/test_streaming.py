@@ -159,3 +159,22 @@ def test_two_hop_landing_collapses_hot_copies_first(spark, base):
     expected = batch_raw(spark, landing)
     assert got.count() == expected.count() == 5
     assert got.exceptAll(expected).isEmpty()
+
+
+def test_two_hop_master_equals_the_batch_master(spark, base):
+    store = LayerStore(spark, f"{base}/tables")
+    customers = spark.createDataFrame([("AnnLee", "US", "AA-00001")], "CustomerName string, Country string, CustomerID string")
+    products = spark.createDataFrame([("Furniture", "Chairs", "FUR-CH-00000001")], "Category string, `Sub-Category` string, ProductID string")
+    landing = f"{base}/landing"
+    write_lines(landing, "a.json", FIRST + SECOND)
+    for late in (False, True):
+        if late:
+            write_lines(landing, "late.json", THIRD)
+        records = order_streams.order_records_stream(spark, landing, max_files_per_trigger=1)
+        order_streams.start_batch_master_maxima(records, customers, products, f"{base}/maxima", f"{base}/cp1").awaitTermination()
+        maxima = order_streams.staged_master_stream(spark, f"{base}/maxima")
+        order_streams.start_master_maintenance(maxima, None, None, store, f"{base}/cp2").awaitTermination()
+    master = store.read("order_master")
+    expected = layers.master_from_lines(batch_raw(spark, landing), customers, products)
+    assert sorted(map(tuple, master.collect())) == sorted(map(tuple, expected.collect()))
+    assert [tuple(r) for r in store.read("profit_by_year").orderBy("Year").collect()] == [(2020, 12.5), (2021, 4.0)]
