@@ -184,6 +184,18 @@ def _decode_tasks(workbooks: DataFrame) -> int:
     return max(1, min(partitions, 2 * cores))
 
 
+class WorkbookReadError(ValueError):
+    """A workbook cannot be opened or parsed."""
+
+
+def _named_rows(path: str, content) -> Iterator[list[str | None]]:
+    """Rows of one workbook; any failure to read it names the workbook."""
+    try:
+        yield from iter_sheet_rows(bytes(content))
+    except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, IndexError, ValueError) as exc:
+        raise WorkbookReadError(f"workbook {path} cannot be read: {exc}") from exc
+
+
 def _spread(workbooks: DataFrame) -> DataFrame:
     """One shuffle that spreads workbooks over tasks by path before decoding.
 
@@ -215,7 +227,7 @@ def decode_rows(workbooks: DataFrame, header: Sequence[str], names: Sequence[str
         buffer: list[list] = []
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                rows = iter_sheet_rows(bytes(content))
+                rows = _named_rows(path, content)
                 first = next(rows, None)
                 if first != header:
                     raise WorkbookHeaderError(
@@ -248,7 +260,7 @@ def header_summary(workbooks: DataFrame, expected: Sequence[str]) -> DataFrame:
         for batch in batches:
             out = []
             for path, content in zip(batch["path"], batch["content"]):
-                rows = iter_sheet_rows(bytes(content))
+                rows = _named_rows(path, content)
                 first = next(rows, None)
                 count = sum(1 for _ in rows)
                 out.append([path, first, count])

@@ -93,3 +93,10 @@ def test_header_is_taken_from_the_first_workbook_and_checked_in_the_others(spark
     bad = files + [("c.xlsx", workbook([["Code", "Name"], ["3", "z"]]))]
     with pytest.raises(Exception, match="c.xlsx"):
         read_workbook_rows(frame(spark, bad)).collect()
+
+
+def test_unreadable_workbook_is_named(spark):
+    # Deliberately corrupted bytes, made up for the test: not a zip archive.
+    files = [("good.xlsx", workbook([HEADER] + ROWS)), ("landing/broken.xlsx", b"PK\x03\x04 truncated")]
+    with pytest.raises(Exception, match="landing/broken.xlsx cannot be read"):
+        decode_rows(frame(spark, files), HEADER).collect()
