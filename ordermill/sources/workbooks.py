@@ -246,7 +246,11 @@ def decode_rows(workbooks: DataFrame, header: Sequence[str], names: Sequence[str
 
 
 def header_summary(workbooks: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """One row per workbook: path, header cells, number of data rows, header match flag."""
+    """One row per workbook: path, header cells, number of data rows, header match flag.
+
+    A workbook that cannot be read is reported with NULL header and row count and no
+    match, rather than failing the report.
+    """
     expected = list(expected)
     schema = T.StructType(
         [
@@ -260,9 +264,12 @@ def header_summary(workbooks: DataFrame, expected: Sequence[str]) -> DataFrame:
         for batch in batches:
             out = []
             for path, content in zip(batch["path"], batch["content"]):
-                rows = _named_rows(path, content)
-                first = next(rows, None)
-                count = sum(1 for _ in rows)
+                try:
+                    rows = _named_rows(path, content)
+                    first = next(rows, None)
+                    count = sum(1 for _ in rows)
+                except WorkbookReadError:
+                    first, count = None, None
                 out.append([path, first, count])
             if out:
                 yield pd.DataFrame(out, columns=schema.fieldNames())

@@ -100,3 +100,11 @@ def test_unreadable_workbook_is_named(spark):
     files = [("good.xlsx", workbook([HEADER] + ROWS)), ("landing/broken.xlsx", b"PK\x03\x04 truncated")]
     with pytest.raises(Exception, match="landing/broken.xlsx cannot be read"):
         decode_rows(frame(spark, files), HEADER).collect()
+
+
+def test_header_report_lists_unreadable_workbooks(spark):
+    # Deliberately corrupted bytes, made up for the test.
+    files = [("good.xlsx", workbook([HEADER] + ROWS)), ("broken.xlsx", b"not a workbook")]
+    got = {r.path: r for r in header_summary(frame(spark, files), HEADER).collect()}
+    assert got["good.xlsx"].matches
+    assert got["broken.xlsx"].header is None and got["broken.xlsx"].data_rows is None and not got["broken.xlsx"].matches
