@@ -5,9 +5,15 @@ stream reads them as text so every record's own field names can be checked: a re
 whose fields are not exactly the 11 expected names (in any order) fails the query with
 an error naming its file. Records are then parsed with the declared schema.
 
-Both queries keep their progress in a checkpoint folder, so a stopped query restarted
-on the same checkpoint neither loses nor repeats files, and no watermark is used: a
-line landing a year late still reaches its group.
+Each query keeps its progress in a checkpoint folder, so a stopped query restarted on
+the same checkpoint neither loses nor repeats files, and no watermark is used: a line
+landing a year late still reaches its group.
+
+Both the raw landing and the master can run in two hops. The first hop handles every
+micro-batch as a batch job (``start_batch_distinct``, ``start_batch_master_maxima``), where
+map-side reduction and adaptive skew handling apply, and stages its result per batch id;
+the second hop keeps the exact running state over the staged results. Hot records and hot
+customers are thus reduced inside each batch before they reach a state partition.
 """
 
 from __future__ import annotations
