@@ -129,13 +129,14 @@ def start_batch_distinct(
 
     Every micro-batch of records is deduplicated as a batch DataFrame (map-side first,
     with adaptive execution), so copies of one record inside a batch collapse before any
-    shuffle, and is written to ``staging/batch=<id>``. A replayed batch rewrites its own
-    folder. Feed ``staged_records_stream(staging)`` to ``start_raw_order_landing``: there
-    a record arrives at most once per staged batch, so no single deduplication task gets
-    a hot record's copies.
+    shuffle, and is appended to ``staging/batch=<id>``. A replayed batch appends its rows
+    again rather than deleting files a running second hop may be reading; the second
+    hop's deduplication state drops the repeats. Feed ``staged_records_stream(staging)`` to
+    ``start_raw_order_landing``: there a record arrives at most once per staged batch
+    attempt, so no single deduplication task gets a hot record's copies.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*ORDER.raw_names).distinct().write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
+        batch.select(*ORDER.raw_names).distinct().write.mode("append").parquet(f"{staging}/batch={batch_id}")
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
@@ -180,12 +181,13 @@ def start_batch_master_maxima(
     Every micro-batch runs as a batch job: lines are reduced per customer, product and
     year on the map side, joined to the dimensions with adaptive execution (broadcast
     when small, skewed keys split otherwise) and grouped to master rows, which are
-    written to ``staging/batch=<id>``. A replayed batch rewrites its own folder; maxima
-    are idempotent, so reading a batch twice changes nothing downstream.
+    appended to ``staging/batch=<id>``. A replayed batch appends its maxima again rather
+    than deleting files a running second hop may be reading; maxima are idempotent, so
+    reading a batch twice changes nothing downstream.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         maxima = layers.master_from_lines(batch.select(*ORDER.raw_names), customers, products)
-        maxima.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
+        maxima.write.mode("append").parquet(f"{staging}/batch={batch_id}")
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:

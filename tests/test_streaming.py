@@ -152,6 +152,8 @@ def test_two_hop_landing_collapses_hot_copies_first(spark, base):
     staged = spark.read.parquet(f"{base}/staged")
     per_batch = staged.groupBy("batch", *ORDER.raw_names).count().agg(F.max("count")).first()[0]
     assert per_batch == 1
+    # Replaying a staged batch (as after a restart) only repeats rows the state drops.
+    staged.where("batch = 0").drop("batch").write.mode("append").parquet(f"{base}/staged/batch=0")
     order_streams.start_raw_order_landing(
         order_streams.staged_records_stream(spark, f"{base}/staged"), f"{base}/raw", f"{base}/cp2"
     ).awaitTermination()
