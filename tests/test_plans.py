@@ -18,7 +18,7 @@ BATCH_JOBS = [
     "null_profile", "source_repeat_summary", "order_file_checks", "order_file_novelty", "customers_missing_id",
     "orphan_keys", "dimension_key_fanout", "cleaned_name_collisions", "join_customer_left", "profit_by_year",
     "profit_by_year_category", "profit_by_customer", "profit_by_year_customer", "master_line_stats",
-    "report_totals_agree", "enriched_orders",
+    "report_totals_agree", "enriched_orders", "late_line_impact", "products_missing_category",
 ]
 
 
