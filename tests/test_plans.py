@@ -56,8 +56,12 @@ def test_max_only_jobs_skip_the_raw_order_deduplication(spark, sf0001):
     assert not DEDUP.search(physical_plan(jobs.profit_by_customer(spark, sf0001)))
 
 
+PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_no_job_pairs_all_rows(spark, sf0001, name):
+def test_no_job_pairs_all_rows_or_runs_python(spark, sf0001, name):
     plan = physical_plan(getattr(jobs, name)(spark, sf0001))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+    assert not any(node in plan for node in PYTHON_NODES), "Python runs on executors"
