@@ -115,3 +115,16 @@ def test_text_profit_makes_a_line_incomplete(spark):
         "string", "double", "string", "string", "double", "string", "string", "bigint", "bigint", "string", "string"]))
     got = prepared_order_lines(spark.createDataFrame(rows, schema)).collect()
     assert [(r.RowID, r.Profit) for r in got] == [(1, 10.08)]
+
+
+def test_every_csv_file_header_is_checked(spark, scratch):
+    folder = f"{scratch}/csv-drift"
+    os.makedirs(folder, exist_ok=True)
+    good = ",".join(PRODUCT.fields)
+    drifted = ",".join(["Product ID", "Sub-Category", "Category", "Product Name", "State", "Price per product"])
+    with open(f"{folder}/a.csv", "w") as f:
+        f.write(good + "\nFUR-CH-00000001,Furniture,Chairs,Desk,Ohio,9.5\n")
+    with open(f"{folder}/b.csv", "w") as f:
+        f.write(drifted + "\nOFF-PA-00000002,Paper,Office Supplies,Pad,Utah,1.5\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_product_csv(spark, folder).collect()
