@@ -180,3 +180,33 @@ def test_two_hop_master_equals_the_batch_master(spark, base):
     expected = layers.master_from_lines(batch_raw(spark, landing), customers, products)
     assert sorted(map(tuple, master.collect())) == sorted(map(tuple, expected.collect()))
     assert [tuple(r) for r in store.read("profit_by_year").orderBy("Year").collect()] == [(2020, 12.5), (2021, 4.0)]
+
+
+def _stop_after_progress(query, batches: int, timeout: float = 90.0) -> None:
+    import time
+
+    deadline = time.time() + timeout
+    while time.time() < deadline and len(query.recentProgress) < batches and query.isActive:
+        time.sleep(0.2)
+    query.stop()
+
+
+def test_landing_stopped_mid_run_then_finished_is_exact(spark, base):
+    landing = f"{base}/landing"
+    # Made-up order files, with repeats inside and across files.
+    for i in range(6):
+        write_lines(landing, f"f{i}.json", [record(100 + i), record(100 + i), record(200 + i % 2)] + FIRST)
+    records = order_streams.order_records_stream(spark, landing, max_files_per_trigger=1)
+    first = order_streams.start_batch_distinct(records, f"{base}/staged", f"{base}/cp1", available_now=False)
+    _stop_after_progress(first, 2)
+    records = order_streams.order_records_stream(spark, landing, max_files_per_trigger=1)
+    order_streams.start_batch_distinct(records, f"{base}/staged", f"{base}/cp1").awaitTermination()
+    staged = order_streams.staged_records_stream(spark, f"{base}/staged", max_files_per_trigger=1)
+    second = order_streams.start_raw_order_landing(staged, f"{base}/raw", f"{base}/cp2", available_now=False)
+    _stop_after_progress(second, 2)
+    staged = order_streams.staged_records_stream(spark, f"{base}/staged", max_files_per_trigger=1)
+    order_streams.start_raw_order_landing(staged, f"{base}/raw", f"{base}/cp2").awaitTermination()
+    got = spark.read.parquet(f"{base}/raw")
+    expected = batch_raw(spark, landing)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
