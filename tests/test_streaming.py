@@ -210,3 +210,31 @@ def test_landing_stopped_mid_run_then_finished_is_exact(spark, base):
     expected = batch_raw(spark, landing)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_master_stopped_mid_run_then_finished_is_exact(spark, base):
+    store = LayerStore(spark, f"{base}/tables")
+    customers = spark.createDataFrame([("AnnLee", "US", "AA-00001"), ("Bo", "US", "BB-00002")],
+                                      "CustomerName string, Country string, CustomerID string")
+    products = spark.createDataFrame([("Furniture", "Chairs", "FUR-CH-00000001")],
+                                     "Category string, `Sub-Category` string, ProductID string")
+    landing = f"{base}/landing"
+    # Made-up order files; later files raise earlier years' maxima.
+    for i in range(6):
+        write_lines(landing, f"f{i}.json", [
+            record(10 + i, profit=1.0 + i, date=f"{1 + i}/3/2020"),
+            record(20 + i, customer="BB-00002", profit=5.0 - i, date="2/2/2021"),
+        ] + FIRST)
+    records = order_streams.order_records_stream(spark, landing, max_files_per_trigger=1)
+    first = order_streams.start_batch_master_maxima(records, customers, products, f"{base}/maxima", f"{base}/cp1",
+                                                    available_now=False)
+    _stop_after_progress(first, 2)
+    records = order_streams.order_records_stream(spark, landing, max_files_per_trigger=1)
+    order_streams.start_batch_master_maxima(records, customers, products, f"{base}/maxima", f"{base}/cp1").awaitTermination()
+    maxima = order_streams.staged_master_stream(spark, f"{base}/maxima", max_files_per_trigger=1)
+    second = order_streams.start_master_maintenance(maxima, None, None, store, f"{base}/cp2", available_now=False)
+    _stop_after_progress(second, 2)
+    maxima = order_streams.staged_master_stream(spark, f"{base}/maxima", max_files_per_trigger=1)
+    order_streams.start_master_maintenance(maxima, None, None, store, f"{base}/cp2").awaitTermination()
+    expected = layers.master_from_lines(batch_raw(spark, landing), customers, products)
+    assert sorted(map(tuple, store.read("order_master").collect())) == sorted(map(tuple, expected.collect()))
