@@ -100,13 +100,22 @@ class LayerStore:
         return StagedTable(table, location, dict(observation.get))
 
     def publish(self, staged: StagedTable) -> None:
-        """Point the catalog table at a staged folder; the previous folder is left as is."""
+        """Point the catalog table at a staged folder; the previous folder is left as is.
+
+        A table whose schema is unchanged is repointed in place. When the new folder's
+        schema differs (say, a column typed differently by inference), the catalog entry is
+        registered again, so readers never see the new files through the old schema.
+        """
         name = self.qualified(staged.name)
         if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{staged.location}'")
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.catalog.createTable(name, path=staged.location, source=self.fmt)
+            current = self.spark.table(name).schema
+            written = self.spark.read.format(self.fmt).load(staged.location).schema
+            if current == written:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{staged.location}'")
+                self.spark.catalog.refreshTable(name)
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, path=staged.location, source=self.fmt)
 
     def read(self, staged_or_table: StagedTable | str) -> DataFrame:
         """Read a staged folder, or a published table by layer name."""

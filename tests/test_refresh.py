@@ -98,3 +98,16 @@ def test_refresh_checks_equal_the_quality_report(spark, sf001, scratch):
     report = {(r.table_name, r.rule, r.column_name): r.violations for r in jobs.quality_report(spark, sf001).collect()}
     assert observed == report
     assert {r for _, r, _, _ in result.checks} >= {"not_empty", "header_contract", "no_spaces", "unique_key"}
+
+
+def test_publish_follows_a_changed_schema(spark, scratch):
+    store = LayerStore(spark, f"{scratch}/schema-store")
+    store.create_namespaces()
+    first = store.stage("product_en", spark.createDataFrame([("a", 1)], "ProductID string, n int"))
+    store.publish(first)
+    second = store.new_run().stage("product_en", spark.createDataFrame([("b", "x")], "ProductID string, n string"))
+    store.publish(second)
+    assert [tuple(r) for r in store.read("product_en").collect()] == [("b", "x")]
+    assert dict(store.read("product_en").dtypes)["n"] == "string"
+    # Re-registering an external table never removes the earlier folder.
+    assert [tuple(r) for r in store.read(first).collect()] == [("a", 1)]
