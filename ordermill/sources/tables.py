@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from ordermill.session import warehouse_root
 
@@ -25,6 +26,12 @@ class StagedTable:
     name: str
     location: str
     metrics: dict = field(default_factory=dict)
+    columns: tuple[tuple[str, str], ...] = ()
+
+
+def _columns(schema: StructType) -> tuple[tuple[str, str], ...]:
+    """(name, type) pairs of a schema, as the catalog lists them."""
+    return tuple((f.name, f.dataType.simpleString()) for f in schema.fields)
 
 
 class LayerStore:
@@ -97,7 +104,7 @@ class LayerStore:
         exprs = [F.count(F.lit(1)).alias("rows")] + list(metrics or [])
         observed = df.observe(observation, *exprs)
         observed.write.format(self.fmt).mode("overwrite").save(location)
-        return StagedTable(table, location, dict(observation.get))
+        return StagedTable(table, location, dict(observation.get), _columns(df.schema))
 
     def publish(self, staged: StagedTable) -> None:
         """Point the catalog table at a staged folder; the previous folder is left as is.
@@ -108,8 +115,8 @@ class LayerStore:
         """
         name = self.qualified(staged.name)
         if self.spark.catalog.tableExists(name):
-            current = self.spark.table(name).schema
-            written = self.spark.read.format(self.fmt).load(staged.location).schema
+            current = tuple((c.name, c.dataType) for c in self.spark.catalog.listColumns(name))
+            written = staged.columns or _columns(self.read(staged).schema)
             if current == written:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{staged.location}'")
                 self.spark.catalog.refreshTable(name)
