@@ -11,6 +11,7 @@ spaces and remember each word, up to a bound; other vocabularies get whole texts
 from __future__ import annotations
 
 import json
+import os
 import re
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 END_OF_WORD = "</w>"
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 WORDS_PER_CALL = 256
 
 
@@ -54,6 +55,8 @@ class IdEncoder:
     """Token ids by the ``tokenizers`` library, without added special tokens."""
 
     def __init__(self, vocabulary: bytes):
+        # Spark runs a task per core already; the library's own threads would only add memory
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(vocabulary.decode())

@@ -74,7 +74,7 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> LanguageFilters:
     counted = sample.select("lang", F.col("text").cast("binary")).mapInArrow(count, "lang string, gram long, n long")
     counted = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist()
     totals = {r.lang: r.total for r in counted.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
-    languages = sorted(totals)
+    languages = sorted(totals, key=lambda lang: (-totals[lang], lang))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{len(languages)} languages; the filters hold at most {MAX_LANGUAGES}")
     slots = np.zeros(SLOTS, np.uint64)
@@ -100,7 +100,7 @@ def _to_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def decide(text: str | None, filters: LanguageFilters) -> tuple[str, float]:
     """A text's language and the share of its n-grams that language has beyond chance."""
-    if not text or not any(map(str.isalpha, text)):
+    if not filters.languages or not text or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     values = grams(text.encode())
     hits = np.zeros(len(filters.languages), np.int64)
@@ -108,8 +108,6 @@ def decide(text: str | None, filters: LanguageFilters) -> tuple[str, float]:
         a, b = slots_of(values[at : at + CHUNK])
         found = filters.slots[a] & filters.slots[b]
         hits += [np.count_nonzero(found >> np.uint64(i) & np.uint64(1)) for i in range(len(hits))]
-    if not len(hits):
-        return UNDETERMINED, 0.0
     share = (hits / max(len(values), 1) - filters.chance) / (1 - filters.chance).clip(1e-9)
     best = int(share.argmax())
     return filters.languages[best], float(share[best].clip(0, 1))
@@ -120,7 +118,7 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     Reads ``doc_id`` and ``text``; other columns are ignored. ``lang_pred`` is a language of the
     filters, or ``und`` where the text is null or has no letter, or no language was learned. Ties go
-    to the language that sorts first.
+    to the language with more training text.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

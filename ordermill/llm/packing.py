@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.encoders import IdEncoder, read_vocabulary
 
-TEXTS_PER_STEP = 2_000
+TEXTS_PER_STEP = 1_000
 WINDOW_TOKENS = 16_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
