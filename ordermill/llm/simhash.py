@@ -23,7 +23,7 @@ from ordermill.llm.common import keep, single
 from ordermill.llm.components import components
 
 SAMPLE = 50_000
-SHARD_POINTS = 20_000
+SHARD_POINTS = 50_000
 LEAF_POINTS = 512
 SHINGLES_PER_STEP = 100_000
 VANTAGE_TRIALS = 6
