@@ -32,7 +32,7 @@ from ordermill.operators import quality as Q
 from ordermill.plans import layers, profiles, refresh, rejects, reports
 from ordermill.sources import landed
 from ordermill.sources.tables import LayerStore
-from ordermill.sources.workbooks import decode_rows, header_summary
+from ordermill.sources.workbooks import header_summary
 
 
 def _store(spark: SparkSession) -> LayerStore:
@@ -124,11 +124,8 @@ def raw_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every customer workbook and land the rows as raw.customer, repeats kept."""
     store = _store(spark)
     store.create_namespaces()
-    decoded = decode_rows(landed.customer_workbooks(spark, data_dir), CUSTOMER.fields).select(*CUSTOMER.fields)
-    renamed = refresh.check_landing_header(RAW_CUSTOMER, decoded, CUSTOMER, CUSTOMER.fields, CUSTOMER.fields)
-    staged = store.stage(RAW_CUSTOMER, renamed)
-    Q.enforce(RAW_CUSTOMER, [(CUSTOMER.name, Q.NOT_EMPTY, None, 0 if staged.metrics["rows"] else 1)])
-    store.publish(staged)
+    staged = refresh.stage_workbooks(store, landed.customer_workbooks(spark, data_dir))
+    refresh.publish_checked(store, staged, [(CUSTOMER.name, Q.NOT_EMPTY, None, 0 if staged.metrics["rows"] else 1)])
     return store.read(staged)
 
 
@@ -402,7 +399,7 @@ def _refresh(store: LayerStore, spark: SparkSession, data_dir: str, stop_after:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all seven layer tables; returns each table's row count."""
+    """Rebuild all seven layer tables and the report tables; returns each layer table's row count."""
     return _refresh(_store(spark), spark, data_dir).tables
 
 

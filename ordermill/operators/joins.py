@@ -44,15 +44,3 @@ def join_complete_matches(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]
     for dim, key in dims:
         out = out.join(dim, key, "inner")
     return out
-
-
-def broadcast_if_small(dim: DataFrame, rows: int, max_rows: int) -> DataFrame:
-    """Mark a dimension for broadcast when its known row count is at most ``max_rows``.
-
-    ``rows`` must be a proven count (for example observed while the dimension was
-    written). Above the bound the join is left to the planner: sort-merge with adaptive
-    skew splitting, or a runtime broadcast if the shuffled side turns out small.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(dim) if 0 <= rows <= max_rows else dim

@@ -10,7 +10,7 @@ line profit (a maximum, not a sum; reports then sum these maxima).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -47,6 +47,14 @@ def enriched_products(raw_products: DataFrame) -> DataFrame:
     return drop_incomplete_rows(project_columns(raw_products, PRODUCT_DIM))
 
 
+def complete_line(raw_orders: DataFrame) -> Column:
+    """Whether a raw order line has all fields, with a number as its Profit."""
+    if isinstance(raw_orders.schema["Profit"].dataType, NumericType):
+        return complete_row(raw_orders, ORDER.raw_names)
+    number = F.expr("try_cast(Profit AS DOUBLE)")
+    return complete_row(raw_orders, ORDER.raw_names) & number.isNotNull() & ~F.isnan(number)
+
+
 def prepared_order_lines(raw_orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Complete order lines with Profit rounded to cents and the order Year appended.
 

@@ -11,9 +11,11 @@ by a complete one leaves exactly what one clean refresh leaves.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import re
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import PythonException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from ordermill.layout import (
@@ -37,7 +39,6 @@ from ordermill.layout import (
 from ordermill.operators import quality as Q
 from ordermill.operators.headers import HeaderCollisionError, normalize_headers
 from ordermill.operators.frames import literal_rows
-from ordermill.operators.joins import broadcast_if_small
 from ordermill.operators.rows import distinct_rows
 from ordermill.plans import layers
 from ordermill.plans.reports import all_reports
@@ -94,21 +95,46 @@ def check_landing_header(stage: str, source: DataFrame, layout: SourceLayout, ex
 
 
 def land(store: LayerStore, table: str, source: DataFrame, layout: SourceLayout, expected: tuple[str, ...],
-         dedupe: bool, gate=Q.enforce) -> StagedTable:
-    """Land one source: not-empty, header contract, rename, no spaces, (distinct), write."""
+         dedupe: bool, gate=Q.enforce, metrics=None) -> StagedTable:
+    """Land one source: not-empty, header contract, rename, no spaces, (distinct), write.
+
+    ``metrics`` gives, for the renamed source, further aggregates to take while it is written.
+    """
     gate(table, [(layout.name, Q.NOT_EMPTY, None, 1 if source.isEmpty() else 0)])
     renamed = check_landing_header(table, source, layout, expected, layout.fields, gate)
-    staged = store.stage(table, distinct_rows(renamed) if dedupe else renamed)
+    staged = store.stage(table, distinct_rows(renamed) if dedupe else renamed, metrics and metrics(renamed))
     store.publish(staged)
     return staged
 
 
+def publish_checked(store: LayerStore, staged: StagedTable, rows, gate=Q.enforce) -> None:
+    """Publish a written table if its checks pass; otherwise delete what was written."""
+    try:
+        gate(staged.name, rows)
+    except Q.QualityGateError:
+        store.discard(staged)
+        raise
+    store.publish(staged)
+
+
+def stage_workbooks(store: LayerStore, workbooks: DataFrame) -> StagedTable:
+    """Write the rows of all customer workbooks; a bad workbook fails the stage's header or read check."""
+    decoded = decode_rows(workbooks, CUSTOMER.fields).select(*CUSTOMER.fields)
+    try:
+        return store.stage(RAW_CUSTOMER, normalize_headers(decoded))
+    except PythonException as exc:
+        found = re.search(r"Workbook(Header|Read)Error: (workbook .*)", str(exc))
+        if not found:
+            raise
+        check = Q.HEADER_CONTRACT if found[1] == "Header" else "readable"
+        raise Q.QualityGateError(f"stage {RAW_CUSTOMER} failed check: {CUSTOMER.name}.{check} ({found[2]})") from exc
+
+
 def write_checked(store: LayerStore, table: str, frame: DataFrame, suite: str,
                   rules: list[Q.RowRule], gate=Q.enforce) -> StagedTable:
     """Write a table while counting rule violations; publish only if there are none."""
     staged = store.stage(table, frame, Q.rule_metrics(rules))
-    gate(table, Q.rules_from_metrics(suite, rules, staged.metrics))
-    store.publish(staged)
+    publish_checked(store, staged, Q.rules_from_metrics(suite, rules, staged.metrics), gate)
     return staged
 
 
@@ -137,6 +163,12 @@ def order_line_rules() -> list[Q.RowRule]:
     ]
 
 
+def complete_line_metrics(raw_orders: DataFrame) -> list[Column]:
+    """The order suite's counts over complete lines, taken while the raw lines are written."""
+    complete = layers.complete_line(raw_orders)
+    return Q.rule_metrics([replace(r, violation=complete & r.violation) for r in order_line_rules()])
+
+
 # The refresh ---------------------------------------------------------------------
 def full_refresh(
     store: LayerStore,
@@ -146,16 +178,14 @@ def full_refresh(
     order_header: tuple[str, ...] = ORDER.columns,
     product_header: tuple[str, ...] = PRODUCT.columns,
     stop_after: str | None = None,
-    broadcast_max_rows: int = 200_000,
 ) -> RefreshResult:
-    """Rebuild the seven layer tables and return their row counts and the reports.
+    """Rebuild the seven layer tables and the four report tables.
 
     ``orders`` and ``products`` are landed source frames whose columns must equal
     ``order_header`` and ``product_header`` (the landed column names by default; pass
     the source field names when reading JSON or CSV files directly). ``workbooks`` is a
     binary-file frame of customer workbooks. ``stop_after`` names a table after which the
-    run stops with ``RefreshInterrupted``. A dimension whose written row count is at most
-    ``broadcast_max_rows`` is broadcast to the order join; larger ones are shuffled.
+    run stops with ``RefreshInterrupted``. Reports are written beside the master, under their names.
     """
     spark = store.spark
     counts: dict[str, int] = {}
@@ -171,16 +201,15 @@ def full_refresh(
     # Each stage reads the folders this run wrote, never the catalog name, so a job
     # publishing the same tables meanwhile cannot mix its rows into this run.
     order_fields = orders.select(*[c for c in orders.columns if c not in ORDER.metadata_columns])
-    raw_orders = land(store, RAW_ORDER, order_fields, ORDER, order_header, dedupe=True, gate=gate)
+    raw_orders = land(store, RAW_ORDER, order_fields, ORDER, order_header, dedupe=True, gate=gate,
+                      metrics=complete_line_metrics)
     done(raw_orders)
     raw_products = land(store, RAW_PRODUCT, products, PRODUCT, product_header, dedupe=True, gate=gate)
     done(raw_products)
 
-    decoded = decode_rows(workbooks, CUSTOMER.fields).select(*CUSTOMER.fields)
-    renamed = check_landing_header(RAW_CUSTOMER, decoded, CUSTOMER, CUSTOMER.fields, CUSTOMER.fields, gate)
-    raw_customers = store.stage(RAW_CUSTOMER, renamed)
-    gate(RAW_CUSTOMER, [(CUSTOMER.name, Q.NOT_EMPTY, None, 0 if raw_customers.metrics["rows"] else 1)])
-    store.publish(raw_customers)
+    raw_customers = stage_workbooks(store, workbooks)
+    empty = (CUSTOMER.name, Q.NOT_EMPTY, None, 0 if raw_customers.metrics["rows"] else 1)
+    publish_checked(store, raw_customers, [empty], gate)
     done(raw_customers)
 
     customers_staged = write_checked(
@@ -192,36 +221,30 @@ def full_refresh(
     )
     done(products_staged)
 
-    # The order suite checks prepared lines before the join (observed while order_en
-    # is written), and the dimensions' key lengths, which their own suites counted.
-    rules = order_line_rules()
-    line_observation = Observation(f"order_lines_{store.run_id}")
-    prepared = layers.prepared_order_lines(store.read(raw_orders)).observe(
-        line_observation, *Q.rule_metrics(rules)
-    )
-    enriched = layers.enriched_orders(
-        prepared,
-        broadcast_if_small(store.read(customers_staged), customers_staged.metrics["rows"], broadcast_max_rows),
-        broadcast_if_small(store.read(products_staged), products_staged.metrics["rows"], broadcast_max_rows),
-    )
-    order_en = store.stage(ORDER_EN, enriched)
+    # The order suite checks complete lines, counted while the raw orders were written, and the
+    # dimensions' key lengths, which their own suites counted.
     gate(
         ORDER_EN,
-        Q.rules_from_metrics("order", rules, line_observation.get)
+        Q.rules_from_metrics("order", order_line_rules(), raw_orders.metrics)
         + [
             ("order", Q.KEY_LENGTH, "customer_en.CustomerID", key_violations(customers_staged, customer_rules())),
             ("order", Q.KEY_LENGTH, "product_en.ProductID", key_violations(products_staged, product_rules())),
         ],
     )
+    prepared = layers.prepared_order_lines(store.read(raw_orders))
+    enriched = layers.enriched_orders(prepared, store.read(customers_staged), store.read(products_staged))
+    order_en = store.stage(ORDER_EN, enriched)
     store.publish(order_en)
     done(order_en)
 
     master = layers.master_from_enriched(store.read(order_en)).select(*MASTER_COLUMNS)
     order_master = store.stage(ORDER_MASTER, master)
-    gate(ORDER_MASTER, Q.check_unique_key(store.read(order_master), ORDER_MASTER, MASTER_KEY).collect())
-    store.publish(order_master)
+    repeated = Q.check_unique_key(store.read(order_master), ORDER_MASTER, MASTER_KEY).collect()
+    publish_checked(store, order_master, repeated, gate)
     done(order_master)
 
     reports = all_reports(store.read(order_master))
+    for name, report in reports.items():
+        store.publish(store.stage(name, report))
     tables = literal_rows(spark, [(t, counts[t]) for t in counts], TABLE_COUNTS_SCHEMA)
     return RefreshResult(tables=tables, reports=reports, counts=counts, checks=gate.rows)

@@ -40,33 +40,32 @@ def order_line_rejects(raw_orders: DataFrame, customers: DataFrame, products: Da
     """Raw order lines that reach no enriched order row, with the first reason lost.
 
     Reasons in order: null_field, nan_value, bad_date, unknown_customer, unknown_product.
-    The dimension sides are reduced to their distinct keys, so the left joins never
-    multiply lines; Profit is returned unrounded.
+    Lines that are bad in themselves need no join. Semi and anti joins never multiply lines, so the
+    dimensions keep their repeated keys and a hot customer's lines can be split over tasks.
+    Profit is returned unrounded.
     """
     fields = list(ORDER.raw_names)
-    customer_keys = customers.select("CustomerID").distinct().withColumn("_customer", F.lit(True))
-    product_keys = products.select("ProductID").distinct().withColumn("_product", F.lit(True))
     has_null = F.lit(False)
     for c in fields:
         has_null = has_null | F.col(c).isNull()
     has_nan = F.lit(False)
     for c in ORDER_MEASURES:
         has_nan = has_nan | F.coalesce(F.isnan(F.col(c)), F.lit(False))
-    flagged = raw_orders.select(
-        *fields,
-        has_null.alias("_null"),
-        has_nan.alias("_nan"),
-        order_year("OrderDate").isNull().alias("_bad_date"),
-    )
-    joined = flagged.join(customer_keys, "CustomerID", "left").join(product_keys, "ProductID", "left")
     reason = (
-        F.when(F.col("_null"), F.lit("null_field"))
-        .when(F.col("_nan"), F.lit("nan_value"))
-        .when(F.col("_bad_date"), F.lit("bad_date"))
-        .when(F.col("_customer").isNull(), F.lit("unknown_customer"))
-        .when(F.col("_product").isNull(), F.lit("unknown_product"))
+        F.when(has_null, F.lit("null_field"))
+        .when(has_nan, F.lit("nan_value"))
+        .when(order_year("OrderDate").isNull(), F.lit("bad_date"))
+    )
+    lines = raw_orders.select(*fields, reason.alias("reason"))
+    usable = lines.where(F.col("reason").isNull()).drop("reason")
+    customer_keys, product_keys = customers.select("CustomerID"), products.select("ProductID")
+    no_customer = usable.join(customer_keys, "CustomerID", "left_anti")
+    no_product = usable.join(customer_keys, "CustomerID", "left_semi").join(product_keys, "ProductID", "left_anti")
+    return (
+        lines.where(F.col("reason").isNotNull())
+        .unionByName(no_customer.withColumn("reason", F.lit("unknown_customer")))
+        .unionByName(no_product.withColumn("reason", F.lit("unknown_product")))
     )
-    return joined.select(*fields, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def _lines_per_key(prepared: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ def late_line_impact(
     order date. ``profit`` is the profit-by-year figure; ``on_time_profit`` the same
     figure had late lines never arrived, so the difference is what late lines changed.
     Lines are reduced per (customer, product, year, lateness) before any join; the line
-    counts join distinct dimension keys only, so repeated dimension rows never inflate them.
+    counts use semi joins, so repeated dimension rows never inflate them.
     """
     prepared = layers.usable_lines(layers.prepared_order_lines(records, keep=("first_landed",)))
     delay = F.datediff(F.to_date("first_landed"), parse_day_first_date("OrderDate"))
@@ -143,8 +143,8 @@ def late_line_impact(
             F.max("_delay").alias("_max_delay"),
         )
     )
-    matched = reduced.join(customers.select("CustomerID").distinct(), "CustomerID", "left_semi").join(
-        products.select("ProductID").distinct(), "ProductID", "left_semi"
+    matched = reduced.join(customers.select("CustomerID"), "CustomerID", "left_semi").join(
+        products.select("ProductID"), "ProductID", "left_semi"
     )
     counts = matched.groupBy("Year").agg(
         F.sum("_n").cast("long").alias("lines"),

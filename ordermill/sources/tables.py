@@ -124,6 +124,13 @@ class LayerStore:
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.catalog.createTable(name, path=staged.location, source=self.fmt)
 
+    def discard(self, staged: StagedTable) -> None:
+        """Delete a folder that this run wrote and did not publish, such as one whose checks failed."""
+        if staged.location != self.location_for(staged.name):
+            raise ValueError(f"{staged.location} is not a folder of this run")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(staged.location)
+        path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
     def read(self, staged_or_table: StagedTable | str) -> DataFrame:
         """Read a staged folder, or a published table by layer name."""
         if isinstance(staged_or_table, StagedTable):

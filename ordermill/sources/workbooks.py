@@ -29,6 +29,9 @@ BATCH_ROWS = 8192
 _CELL_REF = re.compile(r"^([A-Za-z]+)")
 
 
+WORKBOOKS_PER_TASK = 2
+
+
 class WorkbookHeaderError(ValueError):
     """A workbook's header row differs from the expected header."""
 
@@ -174,14 +177,13 @@ def _ship_by_value() -> None:
 
 
 def _decode_tasks(workbooks: DataFrame) -> int:
-    """Two decoding tasks per core of the cluster, at most the shuffle partition count."""
-    spark = workbooks.sparkSession
-    partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:  # sessions without a local SparkContext, such as Spark Connect
-        return partitions
-    return max(1, min(partitions, 2 * cores))
+    """One decoding task per WORKBOOKS_PER_TASK workbooks, however many cores there are now.
+
+    A stream's batches cannot be counted beforehand and use the session's shuffle partitions.
+    """
+    if workbooks.isStreaming:
+        return int(workbooks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, -(-workbooks.select("path").count() // WORKBOOKS_PER_TASK))
 
 
 class WorkbookReadError(ValueError):
@@ -200,8 +202,7 @@ def _spread(workbooks: DataFrame) -> DataFrame:
     """One shuffle that spreads workbooks over tasks by path before decoding.
 
     Decoding costs CPU per workbook rather than per byte, so the task count follows the
-    cluster's cores instead of being coalesced by size: workbooks spread over every core
-    however small they are, with two tasks per core to even out unequal workbooks.
+    number of workbooks instead of being coalesced by size.
     """
     _ship_by_value()
     return workbooks.select("path", "content").repartition(_decode_tasks(workbooks), "path")
@@ -234,8 +235,11 @@ def decode_rows(workbooks: DataFrame, header: Sequence[str], names: Sequence[str
                         f"workbook {path} has header {first!r}, expected {header!r}"
                     )
                 for number, cells in enumerate(rows, start=2):
-                    cells = (cells + [None] * width)[:width]
-                    buffer.append([path, number, *cells])
+                    if len(cells) > width:
+                        raise WorkbookReadError(
+                            f"workbook {path} row {number} has {len(cells)} cells, its header {width}"
+                        )
+                    buffer.append([path, number, *cells, *[None] * (width - len(cells))])
                     if len(buffer) >= BATCH_ROWS:
                         yield pd.DataFrame(buffer, columns=schema.fieldNames())
                         buffer = []
@@ -284,13 +288,12 @@ def header_summary(workbooks: DataFrame, expected: Sequence[str]) -> DataFrame:
 def first_header(workbooks: DataFrame) -> list[str | None]:
     """Header row of the first workbook in path order, read by one small job.
 
-    Only that workbook's content reaches the decoder; every other row is dropped by the
-    ordered limit before any decoding.
+    The least path is found first, so only that workbook's content is read.
     """
-    first = workbooks.select("path", "content").orderBy("path").limit(1)
-    row = header_summary(first, []).first()
-    if row is None:
+    path = workbooks.agg(F.min("path")).first()[0]
+    if path is None:
         raise ValueError("no workbooks to read a header from")
+    row = header_summary(workbooks.where(F.col("path") == path), []).first()
     return list(row["header"] or [])
 
 

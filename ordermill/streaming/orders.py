@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.layout import MASTER_COLUMNS, ORDER, ORDER_MASTER
-from ordermill.operators.joins import broadcast_if_small
 from ordermill.plans import layers
 from ordermill.plans.reports import profit_by_year
 from ordermill.sources.tables import LayerStore
@@ -211,19 +210,15 @@ def running_master(maxima: DataFrame) -> DataFrame:
 
 
 def master_stream(
-    records: DataFrame, customers: DataFrame, products: DataFrame, broadcast_max_rows: int | None = 200_000
+    records: DataFrame, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Running master: highest rounded line profit per group, over all lines seen so far.
 
     Lines are prepared and joined to the static enriched dimensions exactly as the batch
     layer does; repeats cannot change a maximum, so no deduplication state is needed.
-    Each static dimension is counted once when the stream is defined and broadcast when
-    its row count is within ``broadcast_max_rows``, so no line-level shuffle (and no hot
-    customer in one task) happens in the join.
+    Spark broadcasts a static dimension whose files are below its broadcast threshold. Beyond it,
+    prefer ``start_batch_master_maxima``, which joins each batch under adaptive execution.
     """
-    if broadcast_max_rows is not None:
-        customers = broadcast_if_small(customers, customers.count(), broadcast_max_rows)
-        products = broadcast_if_small(products, products.count(), broadcast_max_rows)
     prepared = layers.prepared_order_lines(records.select(*ORDER.raw_names))
     joined = layers.usable_lines(prepared).join(
         customers.select("CustomerID", "CustomerName"), "CustomerID"
@@ -240,7 +235,6 @@ def start_master_maintenance(
     available_now: bool = True,
     report_table: str | None = "profit_by_year",
     state_partitions: int | None = None,
-    broadcast_max_rows: int | None = 200_000,
 ) -> StreamingQuery:
     """Keep ``order_master`` (and the profit-by-year report) current as order files land.
 
@@ -270,7 +264,7 @@ def start_master_maintenance(
         (
             running_master(records)
             if customers is None and products is None
-            else master_stream(records, customers, products, broadcast_max_rows)
+            else master_stream(records, customers, products)
         )
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)

@@ -51,18 +51,6 @@ def test_project_and_rename(spark):
     assert out.columns == ["Sub-Category", "Product_Category"]
 
 
-def test_broadcast_only_below_the_proven_size(spark):
-    from ordermill.operators.joins import broadcast_if_small
-
-    fact = spark.range(1000).selectExpr("id % 10 AS k", "id")
-    dim = spark.range(10).selectExpr("id AS k", "id * 2 AS v")
-    small = fact.join(broadcast_if_small(dim, 10, 100), "k")
-    large = fact.join(broadcast_if_small(dim, 10_000, 100), "k")
-    assert "broadcast" in small._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert "broadcast" not in large._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert small.count() == large.count() == 1000
-
-
 def test_command_line_lists_every_job():
     from ordermill import jobs
     from ordermill.__main__ import job_names

@@ -111,3 +111,65 @@ def test_publish_follows_a_changed_schema(spark, scratch):
     assert dict(store.read("product_en").dtypes)["n"] == "string"
     # Re-registering an external table never removes the earlier folder.
     assert [tuple(r) for r in store.read(first).collect()] == [("a", 1)]
+
+
+def test_a_dimension_without_complete_rows_gives_empty_tables(spark, scratch):
+    products = [(pid, None, sub, state) for pid, _, sub, state in PRODUCTS]
+    result = run(spark, LayerStore(spark, f"{scratch}/empty-store"), write_sources(f"{scratch}/empty", products=products))
+    assert [result.counts[t] for t in ("product_en", "order_en", "order_master")] == [0, 0, 0]
+
+
+def test_reports_are_written_as_tables(spark, scratch):
+    store = LayerStore(spark, f"{scratch}/report-store")
+    run(spark, store, write_sources(f"{scratch}/report-src"))
+    assert table_rows(store, "profit_by_year") == [(2020, 12.58), (2021, 4.99)]
+    assert len(table_rows(store, "profit_by_year_category")) == 3
+    assert len(table_rows(store, "profit_by_customer")) == 3
+    assert len(table_rows(store, "profit_by_year_customer")) == 4
+
+
+def test_a_failed_check_leaves_no_data_files(spark, scratch):
+    import glob
+
+    from test_golden import CUSTOMERS
+
+    store = LayerStore(spark, f"{scratch}/discard-store")
+    paths = write_sources(f"{scratch}/discard", customers=CUSTOMERS + [("SHORT", "Ann", "US")])
+    with pytest.raises(QualityGateError, match="stage customer_en failed check: customer.key_length"):
+        run(spark, store, paths)
+    assert glob.glob(f"{store.root}/*/customer/*/*.parquet")
+    assert not glob.glob(f"{store.root}/*/customer_en/**/*.parquet", recursive=True)
+
+
+def test_bad_workbooks_name_stage_check_and_file(spark, scratch):
+    from ordermill.layout import CUSTOMER
+    from xlsx import workbook
+
+    header, row = list(CUSTOMER.fields), ["x"] * len(CUSTOMER.fields)
+    for name, rows, message in (
+        ("header", [header[::-1], row], r"stage raw.customer failed check: customer.header_contract \(workbook .*bad.xlsx"),
+        ("wide", [header, row, [*row, "lost"]], r"stage raw.customer failed check: customer.readable \(workbook .*bad.xlsx row 3"),
+    ):
+        paths = write_sources(f"{scratch}/book-{name}")
+        with open(f"{paths['customers']}/bad.xlsx", "wb") as file:
+            file.write(workbook(rows))
+        with pytest.raises(QualityGateError, match=message):
+            run(spark, LayerStore(spark, f"{scratch}/book-store-{name}"), paths)
+
+
+def test_reject_reasons_in_order(spark):
+    from ordermill.plans.rejects import order_line_rejects
+
+    line = {"CustomerID": "AA", "Discount": 0.1, "OrderDate": "1/2/2021", "OrderID": "o", "Price": 1.0, "ProductID": "P",
+            "Profit": 1.0, "Quantity": 1, "RowID": 0, "ShipDate": "s", "ShipMode": "m"}
+    changes = [{}, {"ShipMode": None, "Profit": float("nan")}, {"Price": float("nan"), "OrderDate": "x"},
+               {"OrderDate": "31/2/2021", "CustomerID": "ZZ"}, {"CustomerID": "ZZ", "ProductID": "Q"}, {"ProductID": "Q"}]
+    schema = ("CustomerID string, Discount double, OrderDate string, OrderID string, Price double, ProductID string, "
+              "Profit double, Quantity long, RowID long, ShipDate string, ShipMode string")
+    orders = spark.createDataFrame([tuple((line | c | {"RowID": i}).values()) for i, c in enumerate(changes)], schema)
+    customers = spark.createDataFrame([("AA",), ("AA",)], "CustomerID string")
+    products = spark.createDataFrame([("P",), ("P",)], "ProductID string")
+    rows = order_line_rejects(orders, customers, products).collect()
+    assert sorted((r.RowID, r.reason) for r in rows) == [
+        (1, "null_field"), (2, "nan_value"), (3, "bad_date"), (4, "unknown_customer"), (5, "unknown_product")
+    ]
