@@ -7,7 +7,11 @@ Near pairs are found by distance alone. A vantage point splits fingerprints into
 radius and those beyond. By the triangle inequality, two fingerprints ``reach`` bits apart differ by
 at most ``reach`` in their distance to it, so only those just beyond the radius must be shown to the
 inner side as well. A tree of such splits, fitted to a bounded sample, deals all fingerprints over
-shards. Each shard goes on splitting its own part, and compares what is left pair by pair.
+shards. Each shard goes on splitting its own part, and compares what is left pair by pair. Only as
+many links leave a shard as connect its fingerprints, so a dense group does not turn into all its pairs.
+
+Every split shows some fingerprints to both sides, so shards are made as large as memory and running
+time allow, and only as many as keep a cluster busy where the corpus is small.
 """
 
 from collections.abc import Iterator
@@ -23,7 +27,8 @@ from ordermill.llm.common import keep, single
 from ordermill.llm.components import components
 
 SAMPLE = 50_000
-SHARD_POINTS = 50_000
+SHARD_POINTS = 500_000
+LEAST_SHARDS = 16
 LEAF_POINTS = 512
 SHINGLES_PER_STEP = 100_000
 VANTAGE_TRIALS = 6
@@ -99,9 +104,24 @@ def route(tree: tuple, points: np.ndarray, rows: np.ndarray, reach: int) -> Iter
         yield from route(outer, points, rows[away > radius], reach)
 
 
+def spanning_links(points: np.ndarray, rows: np.ndarray, reach: int) -> np.ndarray:
+    """Near pairs among ``rows`` that connect all that near pairs connect: fewer than one per row."""
+    found, reached = [np.empty((0, 2), np.int64)], []
+    while len(rows):
+        if not reached:
+            reached, rows = [rows[0]], rows[1:]
+        row = reached.pop()
+        near = distances(points[rows], points[row]) <= reach
+        if near.any():
+            found.append(np.column_stack((rows[near], np.full(np.count_nonzero(near), row))))
+            reached += rows[near].tolist()
+            rows = rows[~near]
+    return np.concatenate(found)
+
+
 def near_links(points: np.ndarray, reach: int) -> np.ndarray:
     """Pairs of rows that connect all distinct ``points`` within ``reach`` bits, without listing every pair."""
-    rng, found, stack = np.random.default_rng(0), [], [np.arange(len(points))]
+    rng, found, stack = np.random.default_rng(0), [np.empty((0, 2), np.int64)], [np.arange(len(points))]
     while stack:
         rows = stack.pop()
         split = split_point(points[rows], reach, rng) if len(rows) > LEAF_POINTS else None
@@ -109,18 +129,15 @@ def near_links(points: np.ndarray, reach: int) -> np.ndarray:
             away = distances(points[rows], split[0])
             stack += [rows[away <= split[1] + reach], rows[away > split[1]]]
             continue
-        own = points[rows]
-        for at in range(0, len(rows), LEAF_POINTS):
-            near = np.bitwise_count(own[at : at + LEAF_POINTS, None] ^ own[None, :]) <= reach
-            for i in np.flatnonzero(near.sum(axis=1) > 1):
-                others = rows[np.flatnonzero(near[i])]
-                others = others[others > rows[at + i]]
-                found.append(np.column_stack((others, np.full(len(others), rows[at + i]))))
-    return np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.int64)
+        if len(rows) <= LEAF_POINTS:
+            own = points[rows]
+            rows = rows[(np.bitwise_count(own[:, None] ^ own[None, :]) <= reach).sum(axis=1) > 1]
+        found.append(spanning_links(points, rows, reach))
+    return np.concatenate(found)
 
 
 def link_near(points: DataFrame, reach: int) -> DataFrame:
-    """Links between rows of distinct fingerprints at most ``reach`` bits apart, as ``node`` and ``other``.
+    """Links (``node``, ``other``) that connect all distinct fingerprints at most ``reach`` bits apart.
 
     ``points`` has one row per fingerprint: ``node`` and ``fingerprint``. The tree is fitted to at
     most about SAMPLE fingerprints, and every fingerprint is dealt by it.
@@ -129,7 +146,8 @@ def link_near(points: DataFrame, reach: int) -> DataFrame:
     in_sample = F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(1_000_000 * min(1, SAMPLE / max(count, 1)))
     sample = np.array([r.fingerprint for r in points.where(in_sample).select("fingerprint").collect()], np.int64).view(np.uint64)
     leaves: list[int] = []
-    tree = grow(sample, max(1, SHARD_POINTS * len(sample) / max(count, 1)), reach, np.random.default_rng(0), leaves)
+    shard_points = min(SHARD_POINTS, max(LEAF_POINTS, count / LEAST_SHARDS))
+    tree = grow(sample, max(1, shard_points * len(sample) / max(count, 1)), reach, np.random.default_rng(0), leaves)
 
     @F.pandas_udf("array<int>")
     def shards(prints: pd.Series) -> pd.Series:

@@ -52,11 +52,38 @@ def near_points(count):
     return np.unique(points)
 
 
-def test_tree_search_finds_the_links_of_all_pairs():
-    points = near_points(3000)
-    found = {tuple(p) for p in s.near_links(points, 3).tolist()}
+def groups_of(count, links):
+    group = np.arange(count)
+    for _ in range(count):
+        least = group.copy()
+        for a, b in (links.T, links.T[::-1]):
+            np.minimum.at(least, a, group[b])
+        if (least == group).all():
+            return group.tolist()
+        group = least
+
+
+def check_links(points, found):
+    """Every link is a near pair, and the links join exactly what all near pairs join."""
     near = np.argwhere(np.bitwise_count(points[:, None] ^ points[None, :]) <= 3)
-    assert found == {(i, j) for i, j in near.tolist() if i > j}
+    assert (np.bitwise_count(points[found[:, 0]] ^ points[found[:, 1]]) <= 3).all()
+    groups = groups_of(len(points), near)
+    assert len(set(groups)) < len(points)
+    assert groups_of(len(points), found) == groups
+
+
+def test_tree_search_connects_what_all_near_pairs_connect():
+    points = near_points(3000)
+    check_links(points, s.near_links(points, 3))
+
+
+def test_a_dense_group_gives_fewer_links_than_fingerprints():
+    bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
+    points = np.unique(bits[:, None] ^ bits[None, :])
+    assert len(points) > s.LEAF_POINTS
+    found = s.near_links(points, 3)
+    check_links(points, found)
+    assert len(found) < 10 * len(points) < len(points) ** 2 / 20
 
 
 def test_shards_of_the_tree_meet_every_near_pair(spark, monkeypatch):
@@ -64,9 +91,7 @@ def test_shards_of_the_tree_meet_every_near_pair(spark, monkeypatch):
     monkeypatch.setattr(s, "SAMPLE", 1000)
     points = near_points(1500)
     frame = spark.createDataFrame(list(enumerate(points.view(np.int64).tolist())), "node long, fingerprint long")
-    found = {(max(r), min(r)) for r in s.link_near(frame, 3).collect()}
-    near = np.argwhere(np.bitwise_count(points[:, None] ^ points[None, :]) <= 3)
-    assert found == {(i, j) for i, j in near.tolist() if i > j}
+    check_links(points, np.array([tuple(r) for r in s.link_near(frame, 3).collect()]))
 
 
 def test_empty_tables_repeated_rows_and_missing_ids(spark):
