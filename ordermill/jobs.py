@@ -18,6 +18,7 @@ from ordermill.layout import (
     CUSTOMER_ID_LENGTH,
     MASTER_KEY,
     ORDER,
+    ORDER_EN,
     ORDER_ID_LENGTH,
     ORDER_MASTER,
     PRODUCT,
@@ -28,6 +29,7 @@ from ordermill.layout import (
     RAW_PRODUCT,
     SOURCES,
 )
+from ordermill.operators import joins
 from ordermill.operators import quality as Q
 from ordermill.plans import layers, profiles, refresh, rejects, reports
 from ordermill.sources import landed
@@ -154,16 +156,36 @@ def prepared_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prepared(spark, data_dir)
 
 
+def _order_checks(customers: DataFrame, products: DataFrame, prepared: DataFrame) -> DataFrame:
+    """The order suite: keys of the prepared lines, and key lengths of both dimensions."""
+    customer_key = Q.key_length_rule("CustomerID", CUSTOMER_ID_LENGTH, "customer_en.CustomerID")
+    product_key = Q.key_length_rule("ProductID", PRODUCT_ID_LENGTH, "product_en.ProductID")
+    return (
+        Q.check_rules(prepared, "order", refresh.order_line_rules())
+        .unionByName(Q.check_rules(customers, "order", [customer_key]))
+        .unionByName(Q.check_rules(products, "order", [product_key]))
+    )
+
+
 def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable order lines joined to every matching enriched customer and product row."""
-    return layers.enriched_orders(_prepared(spark, data_dir), _customers(spark, data_dir), _products(spark, data_dir))
+    """Build order_en, usable lines joined to every matching customer and product; fails on a bad key."""
+    store = _store(spark)
+    store.create_namespaces()
+    customers, products, prepared = _customers(spark, data_dir), _products(spark, data_dir), _prepared(spark, data_dir)
+    Q.enforce_report(ORDER_EN, _order_checks(customers, products, prepared))
+    staged = store.stage(ORDER_EN, layers.enriched_orders(prepared, customers, products))
+    store.publish(staged)
+    return store.read(staged)
 
 
 def join_customer_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared lines with customer name and country; lines without a customer kept."""
-    from ordermill.operators.joins import join_customer_left as join_left
+    return joins.join_customer_left(_prepared(spark, data_dir), _customers(spark, data_dir))
+
 
-    return join_left(_prepared(spark, data_dir), _customers(spark, data_dir))
+def join_product_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared lines with product category and sub-category; lines without a known product kept."""
+    return joins.join_product_left(_prepared(spark, data_dir), _products(spark, data_dir))
 
 
 def order_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +224,13 @@ def report_totals_agree(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_totals(_master(spark, data_dir))
 
 
+def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the profit of all landed order lines to the profit the reports show, step by step."""
+    return reports.profit_bridge(
+        landed.order_lines_frame(spark, data_dir), _customers(spark, data_dir), _products(spark, data_dir)
+    )
+
+
 def late_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order year: lines landed 30+ days late and the profit figure without them."""
     return reports.late_line_impact(
@@ -288,13 +317,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         Q.check_rules(customers, "customer", refresh.customer_rules())
         .unionByName(Q.check_rules(products, "product", refresh.product_rules()))
-        .unionByName(Q.check_rules(prepared, "order", refresh.order_line_rules()))
-        .unionByName(
-            Q.check_rules(customers, "order", [Q.key_length_rule("CustomerID", CUSTOMER_ID_LENGTH, "customer_en.CustomerID")])
-        )
-        .unionByName(
-            Q.check_rules(products, "order", [Q.key_length_rule("ProductID", PRODUCT_ID_LENGTH, "product_en.ProductID")])
-        )
+        .unionByName(_order_checks(customers, products, prepared))
     )
 
 

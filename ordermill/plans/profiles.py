@@ -160,30 +160,35 @@ def order_file_novelty(feed: DataFrame, fields: Sequence[str]) -> DataFrame:
     Files are ordered by their earliest ``landed_at``, ties broken by path, so every
     distinct record is new in exactly one file and the ``new_records`` of all files add
     up to the number of raw order records. Records compare over ``fields`` with NULL
-    equal to NULL and NaN equal to NaN. Each record's first file is found by grouping on
-    the record, never by collecting a file or a record's files into one place.
+    equal to NULL and NaN equal to NaN. A record whose first and last path agree stands in one file
+    and is new there; only records in several files are looked up again to see which file had them first.
     """
     fields = list(fields)
     file_time = feed.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-    per_file_record = feed.groupBy("source_file", *fields).agg(F.count(F.lit(1)).alias("_n"))
-    first_file = (
-        per_file_record.join(file_time, "source_file")
-        .groupBy(*fields)
-        .agg(F.min(F.struct("landed_at", "source_file")).alias("_first"))
+    per_record = feed.groupBy(*fields).agg(
+        F.min("source_file").alias("source_file"), F.max("source_file").alias("_last"), F.count(F.lit(1)).alias("lines")
     )
-    new_per_file = first_file.groupBy(F.col("_first.source_file").alias("source_file")).agg(
-        F.count(F.lit(1)).cast("long").alias("new_records")
+    one = F.lit(1).cast("long")
+    in_one = per_record.where("source_file = _last").select("source_file", "lines", one.alias("distinct"), one.alias("new"))
+
+    repeated = per_record.where("source_file != _last").select(*[F.col(f).alias(f"_r{i}") for i, f in enumerate(fields)])
+    same = [F.col(f).eqNullSafe(F.col(f"_r{i}")) for i, f in enumerate(fields)]
+    copies = feed.join(repeated, same, "left_semi").groupBy("source_file", *fields).agg(F.count(F.lit(1)).alias("lines"))
+    first = copies.join(file_time, "source_file").groupBy(*fields).agg(
+        F.min(F.struct("landed_at", "source_file"))["source_file"].alias("source_file")
     )
-    per_file = per_file_record.groupBy("source_file").agg(
-        F.sum("_n").cast("long").alias("lines"), F.count(F.lit(1)).cast("long").alias("distinct_records")
+    nothing = F.lit(0).cast("long")
+    in_several = copies.select("source_file", "lines", one.alias("distinct"), nothing.alias("new")).unionByName(
+        first.select("source_file", nothing.alias("lines"), nothing.alias("distinct"), one.alias("new"))
     )
-    joined = per_file.join(file_time, "source_file").join(new_per_file, "source_file", "left")
-    new = F.coalesce(F.col("new_records"), F.lit(0)).cast("long")
-    return joined.select(
+    per_file = in_one.unionByName(in_several).groupBy("source_file").agg(
+        F.sum("lines").alias("lines"), F.sum("distinct").alias("distinct_records"), F.sum("new").alias("new_records")
+    )
+    return per_file.join(file_time, "source_file").select(
         "source_file",
         "landed_at",
         "lines",
         "distinct_records",
-        new.alias("new_records"),
-        (F.col("distinct_records") - new).alias("repeated_records"),
+        "new_records",
+        (F.col("distinct_records") - F.col("new_records")).alias("repeated_records"),
     )

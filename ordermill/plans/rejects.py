@@ -115,11 +115,13 @@ def dimension_key_fanout(prepared: DataFrame, customers: DataFrame, products: Da
 def cleaned_name_collisions(customers: DataFrame) -> DataFrame:
     """Cleaned names carried by two or more distinct CustomerIDs, with those IDs sorted.
 
-    Pairs are made distinct first, so each name's list holds each ID once.
+    Pairs are made distinct first, so each name's list holds each ID once. Lists are built only for
+    names whose lowest and highest ID differ.
     """
     pairs = customers.select("CustomerName", "CustomerID").distinct()
-    grouped = pairs.groupBy("CustomerName").agg(
+    shared = pairs.groupBy("CustomerName").agg(F.min("CustomerID").alias("low"), F.max("CustomerID").alias("high"))
+    grouped = pairs.join(shared.where("low != high"), "CustomerName", "left_semi").groupBy("CustomerName").agg(
         F.sort_array(F.collect_list("CustomerID")).alias("customer_ids"),
         F.count(F.lit(1)).cast("long").alias("id_count"),
     )
-    return grouped.where(F.col("id_count") >= 2)
+    return grouped

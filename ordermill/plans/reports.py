@@ -7,15 +7,16 @@ joined rows behind each master group and how much late-landing lines move the fi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import parse_day_first_date
-from ordermill.functions.money import from_cents, to_cents
+from ordermill.functions.money import from_cents, round_cents, to_cents
 from ordermill.operators.aggregates import group_sum_cents, sort_by_keys
 from ordermill.operators.joins import join_complete_matches
 from ordermill.plans import layers
 from ordermill.plans.layers import MASTER_RENAME, usable_lines
+from ordermill.plans.rejects import order_line_rejects
 
 REPORT_KEYS = {
     "profit_by_year": ("Year",),
@@ -168,3 +169,46 @@ def late_line_impact(
     return sort_by_keys(counts.join(figures, "Year"), ("Year",)).select(
         "Year", "lines", "late_lines", "max_delay_days", "profit", "on_time_profit"
     )
+
+
+BRIDGE_REASONS = ("null_field", "nan_value", "bad_date", "unknown_customer", "unknown_product")
+
+
+def profit_bridge(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Ten steps from all landed lines to the master: their rows, and their profit in exact cents.
+
+    Repeats, lost lines (by reason) and joined rows below their group's maximum are taken away, so
+    they are negative; rows that repeated dimension keys add are positive. The first nine steps add
+    up to the last. A Profit that is NULL or NaN counts as 0.
+    """
+    raw = lines.distinct()
+    enriched = layers.enriched_orders(layers.prepared_order_lines(raw), customers, products)
+    cents = F.when(F.isnan("Profit"), F.lit(0)).otherwise(F.coalesce(to_cents(round_cents("Profit")), F.lit(0)))
+
+    def total(frame: DataFrame, part: Column) -> DataFrame:
+        return frame.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"), F.sum(cents).alias("cents"))
+
+    parts = total(lines, F.lit("landed"))
+    for name, frame in (("distinct", raw), ("enriched", enriched), ("reported", layers.master_from_enriched(enriched))):
+        parts = parts.unionByName(total(frame, F.lit(name)))
+    parts = parts.unionByName(total(order_line_rejects(raw, customers, products), F.col("reason")))
+
+    def change(added: tuple[str, ...], taken: tuple[str, ...]) -> Column:
+        sign = F.when(F.col("part").isin(*added), 1).when(F.col("part").isin(*taken), -1).otherwise(0)
+        return F.struct(*[F.coalesce(F.sum(sign * F.col(c)), F.lit(0)).cast("long").alias(c) for c in ("n", "cents")])
+
+    steps = {"landed": change(("landed",), ()), "repeats": change(("distinct",), ("landed",))}
+    steps |= {reason: change((), (reason,)) for reason in BRIDGE_REASONS}
+    # lines that are distinct and not lost would be joined once each without repeated dimension keys
+    steps["fanout"] = change(("enriched", *BRIDGE_REASONS), ("distinct",))
+    steps["below_maximum"] = change(("reported",), ("enriched",))
+    steps["reported"] = change(("reported",), ())
+    wide = parts.agg(*[measures.alias(name) for name, measures in steps.items()])
+    rows = [
+        F.struct(
+            F.lit(step).alias("step"), F.lit(name).alias("name"), F.col(name)["n"].alias("rows"),
+            from_cents(F.col(name)["cents"]).alias("profit"),
+        )
+        for step, name in enumerate(steps, start=1)
+    ]
+    return wide.select(F.inline(F.array(*rows)))

@@ -19,6 +19,7 @@ BATCH_JOBS = [
     "orphan_keys", "dimension_key_fanout", "cleaned_name_collisions", "join_customer_left", "profit_by_year",
     "profit_by_year_category", "profit_by_customer", "profit_by_year_customer", "master_line_stats",
     "report_totals_agree", "enriched_orders", "late_line_impact", "products_missing_category",
+    "join_product_left", "profit_bridge",
 ]
 
 
