@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 END_OF_WORD = "</w>"
 REMEMBERED_WORDS = 600_000
 WORDS_PER_CALL = 256
+TEXTS_PER_CALL = 50
 
 
 class WordMemory(dict):
@@ -83,8 +84,11 @@ class IdEncoder:
 
     def whole(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers, straight from the library."""
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        found: list[bytes] = []
+        for at in range(0, len(texts), TEXTS_PER_CALL):  # the library's own results take many times the ids' memory
+            part = self.library.encode_batch_fast(texts[at : at + TEXTS_PER_CALL], add_special_tokens=False)
+            found += [np.array(x.ids, "<u4").tobytes() for x in part]
+        return found
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         self.memory.make_room()
