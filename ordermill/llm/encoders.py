@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,14 +56,14 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class IdEncoder:
     """Token ids by the ``tokenizers`` library, without added special tokens."""
 
-    def __init__(self, vocabulary: bytes):
+    def __init__(self, vocabulary: bytes, remembered: int = REMEMBERED_WORDS):
         # Spark runs a task per core already; the library's own threads would only add memory
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(vocabulary.decode())
         spec = json.loads(vocabulary)
-        self.memory = WordMemory() if _drops_white_space(spec) else None
+        self.memory = WordMemory(remembered) if _drops_white_space(spec) else None
         if self.memory is not None:
             self.ends_word = np.zeros(max(spec["model"]["vocab"].values()) + 1, bool)
             self.ends_word[[i for t, i in spec["model"]["vocab"].items() if t.endswith(END_OF_WORD)]] = True
@@ -127,6 +128,12 @@ class IdEncoder:
         return [raw[a:b] for a, b in zip([0, *stops], stops)]
 
 
+@lru_cache(maxsize=1)
+def shared_id_encoder(vocabulary: bytes, remembered: int) -> IdEncoder:
+    """One encoder per Python worker, so a task finds the words that earlier tasks have encoded."""
+    return IdEncoder(vocabulary, remembered)
+
+
 def _drops_white_space(spec: dict) -> bool:
     """Whether the tokenizer splits at white space and drops it, so that words are independent."""
     steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]

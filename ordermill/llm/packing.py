@@ -21,9 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.encoders import IdEncoder, read_vocabulary
+from ordermill.llm.encoders import REMEMBERED_WORDS, read_vocabulary, shared_id_encoder
 
-TEXTS_PER_STEP = 1_000
+TEXTS_PER_STEP = 2_000
 WINDOW_TOKENS = 16_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -81,7 +81,7 @@ def place(lengths: list[int], size: int) -> tuple[list[int], list[int], int]:
     return sequences, offsets, count
 
 
-def token_pieces(docs: DataFrame, vocabulary_path: str, size: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary_path: str, size: int, end_id: int, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Every document's ids and end mark, cut into pieces of at most ``size``; a null text is empty.
 
     ``token_ids`` holds little-endian unsigned 32-bit integers. ``start`` counts the document's ids
@@ -91,7 +91,7 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, size: int, end_id: int)
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = IdEncoder(vocabulary)
+        encoder = shared_id_encoder(vocabulary, remembered)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_PER_STEP):
                 rows = batch.slice(at, TEXTS_PER_STEP)
@@ -137,13 +137,16 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
     return pieces.repartition("doc_id", "piece").mapInArrow(pack, PLACED)
 
 
-def pack_documents(docs: DataFrame, vocabulary_path: str, size: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary_path: str, size: int = 2048, end_id: int = 0, remembered: int = REMEMBERED_WORDS
+) -> DataFrame:
     """All documents as pieces of token ids with their place in a training sequence.
 
     Reads the columns ``doc_id`` and ``text`` of ``docs`` and ignores others. One row per piece:
     doc_id, piece (from 0), start, length, token_ids, sequence_id (any numbers, one per sequence)
     and offset, gapless from 0 within a sequence. A null or empty text is one piece that holds the
     end mark alone. Rows with a repeated or null doc_id are packed like any other. An empty table
-    gives an empty result.
+    gives an empty result. ``remembered`` bounds the encoded words that each Python worker keeps:
+    fewer take less memory and more time, and give the same ids.
     """
-    return pack_pieces(token_pieces(docs, vocabulary_path, size, end_id), size)
+    return pack_pieces(token_pieces(docs, vocabulary_path, size, end_id, remembered), size)
