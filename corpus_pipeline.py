@@ -38,8 +38,11 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Lay the documents' tokens into training sequences."""
-    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
+    """Lay the documents' tokens into training sequences.
+
+    Executors still hold memory from the earlier stages, so fewer words are remembered here.
+    """
+    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), remembered=200_000)
 
 
 STAGES = [
