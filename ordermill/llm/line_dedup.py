@@ -1,11 +1,14 @@
-"""Line deduplication: passages of whole lines that stand earlier in the corpus are cut.
+"""Passage deduplication: runs of words that stand earlier in the corpus are cut.
 
-A passage counts from ``min_words`` words on, in however few or many lines. Every line starts a
-window, the shortest run of lines that holds that many words, and ends another. Winnowing over the
-lines' hashes keeps the least one of each window: two passages that match share at least one window
-and so its least line. These fingerprints are joined over the corpus, and windows around those that
-occur more than once are compared whole. As windows reach both forwards and backwards from each
-line, the windows that match add up to the full length of a repeated passage.
+A passage counts from ``min_words`` words on, wherever it begins and ends: inside one line or over
+many. It is repeated where each of its windows of ``min_words`` words is, so windows are compared by
+a hash of their words, and those found again add up to the full length of the passage.
+
+Most windows stand nowhere else, and a few anchors per text tell which. An anchor is a short run of
+words that begins with a marked word (one in MARKED, by hash), or a whole window that holds no such
+run. So every window holds an anchor, and equal windows hold equal ones: a window with an anchor that
+is unique in the corpus is unique too, and only the others are compared. Texts that are equal as a
+whole are compared once.
 
 Built from DataFrame functions only. Hot passages are counted before they are shuffled, and the joins
 read written tables, so adaptive execution can split a passage that very many documents share.
@@ -13,88 +16,150 @@ read written tables, so adaptive execution can split a passage that very many do
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.common import keep
 
-ROW = ["doc_id", "text_hash"]
+MARKED = 10
 
 
-def text_lines(docs: DataFrame) -> DataFrame:
-    """Every line with a word: its document, position, number of words, and hash."""
+def texts(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash and text of the documents that have a text."""
     text = F.col("text").cast("string")
-    lines = docs.where(text.isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("position", "line")
+    return docs.where(text.isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+
+
+def between(places: Column, end: Column, first: int, last: int) -> Column:
+    """All numbers from p + ``first`` to q + ``last`` for neighbours p and q of -1, ``places`` and ``end``."""
+    none = F.array().cast("array<int>")
+    gaps = F.zip_with(
+        F.concat(F.array(F.lit(-1)), places),
+        F.concat(places, F.array(end)),
+        lambda p, q: F.when(p + first <= q + last, F.sequence(p + first, q + last)).otherwise(none),
     )
-    counted = lines.select(*ROW, "position", F.regexp_count("line", F.lit(r"\S+")).alias("words"), F.xxhash64("line").alias("hash"))
-    return counted.where("words > 0")
+    return F.flatten(gaps)
 
 
-def windows(lines: DataFrame, min_words: int) -> DataFrame:
-    """The shortest runs of ``min_words`` words from and up to each line.
+def with_anchors(rows: DataFrame, min_words: int) -> DataFrame:
+    """Adds the hash of each word, and where anchors begin: short ones (``marked``) and whole windows (``unmarked``).
 
-    Each has its first and last line, its ``content`` (a hash over all its lines) and its ``print``,
-    the least hash among them.
+    ``end`` is the number of places where a short one could begin; texts without a window have none.
     """
-    ordered = Window.partitionBy(*ROW).orderBy("position")
-    before = F.coalesce(F.sum("words").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    placed = (
-        lines.withColumn("again", F.lag("position").over(ordered) == F.col("position"))
-        .where("again is null or not again")  # a row that is there twice counts once
-        .withColumn("start", before)
-        .withColumn("stop", F.col("start") + F.col("words"))
-    )
-    frames = {
-        "forward": Window.partitionBy(*ROW).orderBy("start").rangeBetween(0, min_words - 1),
-        "backward": Window.partitionBy(*ROW).orderBy("stop").rangeBetween(1 - min_words, 0),
-    }
-    for name, frame in frames.items():
-        placed = placed.withColumn(
-            name,
-            F.struct(
-                F.min("position").over(frame).alias("first"),
-                F.max("position").over(frame).alias("last"),
-                (F.max("stop").over(frame) - F.min("start").over(frame)).alias("words"),
-                F.min("hash").over(frame).alias("print"),
-                F.xxhash64(F.collect_list("hash").over(frame)).alias("content"),
-                (F.max("start").over(frame) - F.min("start").over(frame)).alias("reach"),
-            ),
-        )
-    # a backward window whose first line would stop at the same line is that line's forward window
-    runs = F.when(F.col("backward.reach") < min_words, F.array("forward")).otherwise(F.array("forward", "backward"))
-    return placed.select(*ROW, F.inline(runs)).where(F.col("words") >= min_words).drop("words", "reach")
-
-
-def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """Per document with passages that stand earlier in the corpus: the ``repeated`` line positions.
-
-    Documents are ordered by doc_id (null first), and lines by position.
+    size = anchor_size(min_words)
+    words = F.array_remove(F.split("text", r"\s+"), "")
+    placed = rows.withColumn("words", F.transform(words, lambda w: F.xxhash64(w)))
+    placed = placed.withColumn("end", F.when(F.size("words") >= min_words, F.size("words") - (size - 1)).otherwise(0))
+    marked = F.transform(F.slice("words", F.lit(1), F.col("end")), lambda w, i: F.when(is_marked(w), i))
+    placed = placed.withColumn("marked", F.array_compact(marked))
+    return placed.withColumn("unmarked", between(F.col("marked"), F.col("end"), 1, size - 1 - min_words))
+
+
+def each(places: Column) -> Column:
+    """A row for each place, and one with null where there is none.
+
+    Without the latter, Spark would look for empty arrays first and so hash all words twice.
     """
-    found = keep(windows(text_lines(docs), min_words), "line-windows")
-    place = F.struct(*ROW, "first")
-    shared = found.groupBy("print", "content").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-    shared = keep(shared.where("n > 1").drop("n"), "shared-passages")
-    later = found.join(shared, ["print", "content"]).where(place != F.col("earliest"))
-    # windows of one document overlap; each line is listed once
-    cut = later.select(*ROW, F.explode(F.sequence("first", "last")).alias("position"))
-    return cut.groupBy(*ROW).agg(F.collect_set("position").alias("repeated"))
+    return F.explode_outer(places).alias("at")
+
+
+def is_marked(word: Column) -> Column:
+    return F.pmod(word, F.lit(MARKED)) == 0
+
+
+def anchor_size(min_words: int) -> int:
+    return max(1, min_words // 4)
+
+
+def run_hash(size: Column) -> Column:
+    return F.xxhash64(F.slice("words", F.col("at") + 1, size))
+
+
+def shared_anchors(docs: DataFrame, min_words: int) -> DataFrame:
+    """Per text its anchors that stand elsewhere too (``shared``), and the first document that has it."""
+    placed = with_anchors(texts(docs), min_words).select("doc_id", "text_hash", "words", each(F.concat("marked", "unmarked"))).where("at is not null")
+    size = F.when(is_marked(F.get("words", F.col("at"))), anchor_size(min_words)).otherwise(min_words)
+    found = keep(placed.select("doc_id", "text_hash", "at", run_hash(size).alias("print")), "anchors")
+    place = F.struct("text_hash", "at")
+    prints = found.groupBy("print").agg(F.min(place).alias("least"), F.max(place).alias("most"))
+    prints = keep(prints.where("least != most").select("print"), "shared-anchors")
+    return found.join(prints, "print").groupBy("text_hash").agg(F.collect_set("at").alias("shared"), F.min(F.struct("doc_id")).alias("first"))
+
+
+def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
+    """Per text the places (``starts``) of the windows that stand earlier in the corpus."""
+    shared = keep(shared_anchors(docs, min_words), "texts-with-shared-anchors")
+    shared = shared.select(F.col("text_hash"), "shared", F.col("first.doc_id").alias("first_id"))
+    rows = texts(docs).join(shared, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+    rows = with_anchors(rows, min_words).withColumn("unique", F.array_except("marked", "shared"))
+    # from behind the start of one unique anchor to before the end of the next
+    starts = between(F.col("unique"), F.col("end"), 1, anchor_size(min_words) - 1 - min_words)
+    starts = F.array_except(starts, F.array_except("unmarked", "shared"))
+    rows = rows.withColumn("line_of", line_of_words(F.col("text"))).select("doc_id", "text_hash", "words", "line_of", each(starts)).where("at is not null")
+    found = rows.select("doc_id", "text_hash", "at", F.get("line_of", F.col("at")).alias("line"), run_hash(F.lit(min_words)).alias("content"))
+    found = keep(found, "windows")
+    place = F.struct("doc_id", "text_hash", "at", "line")
+    earliest = found.groupBy("content").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
+    earliest = keep(earliest.where("earliest != latest").drop("latest"), "shared-windows")
+    elsewhere = F.col("text_hash") != F.col("earliest.text_hash")
+    before = (F.col("earliest.at") + min_words <= F.col("at")) | (F.col("earliest.line") < F.col("line"))
+    return found.join(earliest, "content").where(elsewhere | before).groupBy("text_hash").agg(F.array_sort(F.collect_set("at")).alias("starts"))
+
+
+def line_of_words(text: Column) -> Column:
+    """The number of the line that each word stands in."""
+    return F.flatten(F.transform(F.split(text, "\n"), lambda line, i: F.array_repeat(i, F.regexp_count(line, F.lit(r"\S+")))))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``docs`` with every passage of at least ``min_words`` words cut where it stands earlier in the corpus.
 
-    Adds ``lines_cut``, the number of lines taken out of ``text``; all other columns stay, and a
-    column of that name is replaced. A passage is a run of whole, exactly equal lines; lines without
-    words inside it go with it. The earliest one stays, in order of doc_id. A document that only
-    repeats others keeps its row, with an empty text. Null texts stay null, and rows that repeat
-    both doc_id and text are treated alike and not compared with each other.
+    Adds ``lines_cut``, the number of lines that lost words or stood inside a passage; all other
+    columns stay, and a column of that name is replaced. Words are what white space separates, and
+    passages are equal when their words are. Each word cut takes the white space before it along,
+    and white space left at the cut start or end of a text goes too. The earliest passage stays, in
+    order of doc_id (null first). Within a text, an earlier passage is one that ends before the later
+    begins, or begins on an earlier line. A document that only repeats others keeps its row, with an
+    empty text. Null texts stay null, and rows that repeat both doc_id and text are treated alike and
+    not compared with each other.
     """
-    repeated = repeated_lines(docs, min_words).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "repeated")
     text = F.col("text").cast("string")
-    lines = F.split(text, "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeated"))
-    kept = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
-    columns = [F.when(F.col("repeated").isNull(), text).otherwise(kept).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_cut"]
-    return docs.join(repeated, same, "left").select(*columns, F.coalesce(F.size("repeated"), F.lit(0)).alias("lines_cut"))
+    starts = keep(repeated_windows(docs, min_words), "repeated-windows")
+    owners = docs.where(text.isNotNull()).select(F.xxhash64(text).alias("text_hash"), F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("id"))
+    owners = owners.groupBy("text_hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    plan = owners.join(starts, "text_hash", "left").where("first != last or starts is not null")
+    plan = keep(plan.select(F.col("text_hash").alias("_hash"), F.col("first.doc_id").alias("_first"), F.col("starts").alias("_starts")), "texts-to-cut")
+
+    joined = docs.join(plan, F.xxhash64(text) == F.col("_hash"), "left")
+    copy = F.col("_hash").isNotNull() & ~F.col("doc_id").cast("long").eqNullSafe(F.col("_first"))
+    line_of = F.when(copy | F.col("_starts").isNotNull(), line_of_words(text))
+    joined = joined.withColumn("_line_of", line_of)
+    n = F.size("_line_of")
+    every = F.when(n >= min_words, F.sequence(F.lit(0), n - min_words))
+    joined = joined.withColumn("_cut", F.when(copy, every).otherwise(F.col("_starts")))
+    # windows that overlap or touch make one passage
+    s = F.col("_cut")
+    begins = F.filter(F.zip_with(s, F.concat(F.array(F.lit(-1 - min_words)), s), lambda x, y: F.when(x > y + min_words, x)), lambda x: x.isNotNull())
+    ends = F.filter(F.zip_with(s, F.slice(s, 2, F.greatest(F.size(s), F.lit(1))), lambda x, y: F.when(y.isNull() | (y > x + min_words), x + min_words)), lambda x: x.isNotNull())
+    joined = joined.withColumn("_begins", begins).withColumn("_ends", ends)
+    pieces = F.when(s.isNotNull(), F.split(text, r"(?<=\S)(?=\s)"))  # each word with the white space before it
+    joined = joined.withColumn("_pieces", pieces)
+    return joined.select(*[kept_text(text).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_cut"], lines_cut().alias("lines_cut"))
+
+
+def kept_text(text: Column) -> Column:
+    n = F.size("_line_of")
+    runs = F.zip_with(
+        F.concat(F.array(F.lit(0)), "_ends"),
+        F.concat("_begins", F.array(F.size("_pieces"))),
+        lambda p, q: F.array_join(F.slice("_pieces", p + 1, q - p), ""),
+    )
+    left = F.array_join(runs, "")
+    left = F.when(F.get("_begins", F.lit(0)) == 0, F.regexp_replace(left, r"^\s+", "")).otherwise(left)
+    left = F.when(F.element_at("_ends", -1) == n, F.regexp_replace(left, r"\s+$", "")).otherwise(left)
+    return F.when(F.col("_cut").isNull(), text).otherwise(left)
+
+
+def lines_cut() -> Column:
+    lines = F.zip_with("_begins", "_ends", lambda p, q: F.sequence(F.get("_line_of", p), F.get("_line_of", q - 1)))
+    return F.when(F.col("_cut").isNull(), 0).otherwise(F.size(F.array_distinct(F.flatten(lines))))
