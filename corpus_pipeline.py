@@ -42,7 +42,7 @@ def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     Executors still hold memory from the earlier stages, so fewer words are remembered here.
     """
-    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), remembered=200_000)
+    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), remembered=60_000)
 
 
 STAGES = [

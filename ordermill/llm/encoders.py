@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ TEXTS_PER_CALL = 50
 
 
 class WordMemory(dict):
-    """Encoded words. Past its bound it falls back to the first quarter, mostly common words."""
+    """Encoded words. Past its bound it falls back to the first quarter of it, mostly common words."""
 
     def __init__(self, bound: int = REMEMBERED_WORDS):
         super().__init__()
@@ -34,8 +34,9 @@ class WordMemory(dict):
         self.first: dict | None = None
 
     def make_room(self) -> None:
+        """Called after each step, so that no more than ``bound`` words are kept between steps."""
         if self.first is None and len(self) > self.bound // 4:
-            self.first = dict(self)
+            self.first = dict(islice(self.items(), self.bound // 4))
         if len(self) > self.bound:
             self.clear()
             self.update(self.first)
@@ -92,11 +93,11 @@ class IdEncoder:
         return found
 
     def _look_up(self, words: list[str]) -> list[bytes]:
-        self.memory.make_room()
         found = list(map(self.memory.get, words))
         missing = [i for i, ids in enumerate(found) if ids is None]
         for i, ids in zip(missing, self._learn([words[i] for i in missing])):
             found[i] = ids
+        self.memory.make_room()
         return found
 
     def _learn(self, words: list[str]) -> list[bytes]:
@@ -128,10 +129,20 @@ class IdEncoder:
         return [raw[a:b] for a, b in zip([0, *stops], stops)]
 
 
-@lru_cache(maxsize=1)
 def shared_id_encoder(vocabulary: bytes, remembered: int) -> IdEncoder:
-    """One encoder per Python worker, so a task finds the words that earlier tasks have encoded."""
-    return IdEncoder(vocabulary, remembered)
+    """One encoder per Python worker, so a task finds the words that earlier tasks have encoded.
+
+    Each task brings its own copy of this module's functions and globals, so the encoder is kept with
+    the library's module, which all tasks of a worker share.
+    """
+    import tokenizers
+
+    kept = vars(tokenizers).setdefault("_shared_encoder", {})
+    key = (hash(vocabulary), remembered)
+    if key not in kept:
+        kept.clear()
+        kept[key] = IdEncoder(vocabulary, remembered)
+    return kept[key]
 
 
 def _drops_white_space(spec: dict) -> bool:
@@ -186,12 +197,12 @@ class PieceCounter:
         return list(map(len, self.library.encode(texts, num_threads=1)))
 
     def _look_up(self, parts: list[str]) -> list[int]:
-        self.memory.make_room()
         found = list(map(self.memory.get, parts))
         missing = [i for i, n in enumerate(found) if n is None]
         new = [parts[i] for i in missing]
         for i, part, n in zip(missing, new, self.whole(new)):
             found[i] = self.memory[part] = n
+        self.memory.make_room()
         return found
 
     def _has_last_space(self, text: str) -> bool:

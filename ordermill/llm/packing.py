@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.encoders import REMEMBERED_WORDS, read_vocabulary, shared_id_encoder
 
-TEXTS_PER_STEP = 2_000
+TEXTS_PER_STEP = 500
 WINDOW_TOKENS = 16_000_000
+WINDOW_PIECES = 500_000
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 PLACED = f"{PIECES}, sequence_id long, offset long"
@@ -127,7 +128,7 @@ def pack_pieces(pieces: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             held.append(batch)
             tokens += pc.sum(batch.column("length")).as_py() or 0
-            if tokens >= WINDOW_TOKENS:
+            if tokens >= WINDOW_TOKENS or sum(b.num_rows for b in held) >= WINDOW_PIECES:
                 out, first = laid(held, first)
                 yield from out
                 held, tokens = [], 0

@@ -44,6 +44,13 @@ def test_a_full_memory_keeps_counts_right(texts):
         assert [counter.count(pa.array([t]))[0] for t in texts[:300]] == expected[:300]
 
 
+def test_memory_stays_within_its_bound(texts):
+    encoder = IdEncoder(read_vocabulary(tokenizer_path("word_bpe_49k.json")), remembered=200)
+    for at in range(0, len(texts), 100):
+        encoder.encode(pa.array(texts[at : at + 100]))
+        assert len(encoder.memory) <= 200
+
+
 def test_every_row_is_counted(spark):
     docs = spark.createDataFrame([(1, "two words", 9), (1, "two words", 9), (None, None, None), (2, "", 1), (3, "long " * 9000, 1)], "doc_id long, text string, n_tokens long")
     rows = count_tokens(docs, tokenizer_path("piece_bpe_32k.model")).collect()
