@@ -20,15 +20,14 @@ REACH = 3
 LEAST_DOCUMENTS = 200
 SKETCH_SIZE = 800
 
-_PER_WORD = F.greatest(F.col("n_words"), F.lit(1))
-# each measure with limits, and the least distance between its quartiles that counts
+# each measure with limits, as SQL, and the least distance between its quartiles that counts
 MEASURES = {
-    "word_length": (F.col("word_chars") / _PER_WORD, 0.6),
-    "symbols": (F.col("n_symbols") / _PER_WORD, 0.1),
-    "repeated_lines": (F.col("n_dup_lines") / _PER_WORD, 0.1),
+    "word_length": ("word_chars / greatest(n_words, 1)", 0.6),
+    "symbols": ("n_symbols / greatest(n_words, 1)", 0.1),
+    "repeated_lines": ("n_dup_lines / greatest(n_words, 1)", 0.1),
 }
 # fewer than 20 words, or over 30 % of them in repeated runs
-BASE_FAILED = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+BASE_FAILED = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
 
 
 def count_of(text: Column, characters: str) -> Column:
@@ -82,7 +81,7 @@ def limits(rows: DataFrame) -> DataFrame:
     documents agree, that distance would be next to nothing, so it counts as at least the measure's
     own tolerance.
     """
-    sketches = [F.kll_sketch_agg_double(rate, SKETCH_SIZE).alias(name) for name, (rate, _) in MEASURES.items()]
+    sketches = [F.kll_sketch_agg_double(F.expr(rate), F.lit(SKETCH_SIZE)).alias(name) for name, (rate, _) in MEASURES.items()]
     own = keep(rows.where("n_words > 0").groupBy("lang", "source").agg(F.count("*").alias("n"), *sketches), "quality-sketches")
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in MEASURES]]
     of_language, of_all = own.groupBy("lang").agg(*merged), own.agg(*merged)
@@ -103,10 +102,10 @@ def limits(rows: DataFrame) -> DataFrame:
     return joined.select("lang", "source", *[between(name, tolerance) for name, (_, tolerance) in MEASURES.items()])
 
 
-def judge_quality(docs: DataFrame, base: Column = BASE_FAILED) -> DataFrame:
+def judge_quality(docs: DataFrame, base: str = BASE_FAILED) -> DataFrame:
     """``docs`` with the measures of each text, ``base_failed`` and ``kept``.
 
-    ``base`` is a condition on the measures (see ``measured``) that fails a document whatever its
+    ``base`` is an SQL condition on the measures (see ``measured``) that fails a document whatever its
     group. All others are kept unless one of MEASURES lies beyond the limits of the document's
     ``lang`` and ``source``. All columns stay; those with a new name are replaced. Null languages and
     sources are groups like any other. Documents without words never count for limits, and pass them.
@@ -117,9 +116,9 @@ def judge_quality(docs: DataFrame, base: Column = BASE_FAILED) -> DataFrame:
     groups = rows.withColumns({"lang": F.col("row.lang").cast("string"), "source": F.col("row.source").cast("string")})
     usual = keep(limits(groups), "quality-limits").alias("usual")
     same_group = F.col("groups.lang").eqNullSafe(F.col("usual.lang")) & F.col("groups.source").eqNullSafe(F.col("usual.source"))
-    judged = groups.withColumn("base_failed", base).alias("groups").join(usual, same_group, "left")
+    judged = groups.withColumn("base_failed", F.expr(base)).alias("groups").join(usual, same_group, "left")
     within = F.lit(True)
     for name, (rate, _) in MEASURES.items():
-        within = within & F.coalesce(rate.between(F.col(f"usual.{name}.low"), F.col(f"usual.{name}.high")), F.lit(True))
+        within = within & F.coalesce(F.expr(rate).between(F.col(f"usual.{name}.low"), F.col(f"usual.{name}.high")), F.lit(True))
     kept = (~F.col("base_failed") & within).alias("kept")
     return judged.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in new], *new[:-1], kept)

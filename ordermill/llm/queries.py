@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.common import tokenizer_path
 from ordermill.llm.decontamination import contamination
+from ordermill.llm.filter_audit import audit_filters
 from ordermill.llm.language import identify, train
 from ordermill.llm.line_dedup import without_repeated_lines
 from ordermill.llm.packing import pack_documents
+from ordermill.llm.quality import count_of, judge_quality, words_of
 from ordermill.llm.sharding import shard_rows
 from ordermill.llm.simhash import near_duplicate_groups
 from ordermill.llm.token_counts import count_tokens
@@ -94,3 +96,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == HELD_OUT_FOLD
     found = identify(docs, train(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether it is kept under its language and source's limits."""
+    judged = judge_quality(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove per source, in all orders: short (A), repetitive (B), shouted (C), symbols (D), copies (E)."""
+    text = F.coalesce("text", F.lit(""))
+    words = words_of(text)
+    filters = {
+        "A": F.size(words) < 50,
+        "B": 100 * F.size(F.array_distinct(words)) < 65 * F.size(words),
+        "C": 100 * count_of(text, "A-Z") > 5 * F.char_length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    labels = read_table(spark, data_dir, "labels")
+    labels = labels.select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return audit_filters(read_table(spark, data_dir, "documents"), filters, "E", F.col("source"), labels)

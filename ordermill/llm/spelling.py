@@ -62,7 +62,7 @@ def rotations(words: DataFrame) -> DataFrame:
 
     def prefix(skipped: int) -> Column:
         found = F.concat(F.expr(f"substr(word, at + 1 + {skipped})"), F.lit(END), F.expr("substr(word, 1, at)"))
-        return F.when(F.char_length("word") > LONG_WORD, F.md5(found)).otherwise(found).alias("prefix")
+        return F.when(F.char_length(found) > LONG_WORD, F.md5(found)).otherwise(found).alias("prefix")
 
     first = (F.col("at") == 0) | (F.expr("substr(word, at + 1, 1)") != F.expr("substr(word, at, 1)"))
     whole = at.select(prefix(0), "word", "n", F.lit(True).alias("whole"), F.lit(False).alias("longer"))
