@@ -435,3 +435,9 @@ def refresh_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
         pass
     return _refresh(store.new_run(), spark, data_dir).tables
 
+
+def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a full refresh and return the rows of the four report tables it stored."""
+    store = _store(spark)
+    _refresh(store, spark, data_dir)
+    return reports.stacked_reports({name: store.read(name) for name in reports.REPORT_KEYS})

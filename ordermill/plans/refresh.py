@@ -174,17 +174,19 @@ def full_refresh(
     store: LayerStore,
     orders: DataFrame,
     products: DataFrame,
-    workbooks: DataFrame,
+    workbooks: DataFrame | None,
     order_header: tuple[str, ...] = ORDER.columns,
     product_header: tuple[str, ...] = PRODUCT.columns,
     stop_after: str | None = None,
+    customers: DataFrame | None = None,
 ) -> RefreshResult:
     """Rebuild the seven layer tables and the four report tables.
 
     ``orders`` and ``products`` are landed source frames whose columns must equal
     ``order_header`` and ``product_header`` (the landed column names by default; pass
     the source field names when reading JSON or CSV files directly). ``workbooks`` is a
-    binary-file frame of customer workbooks. ``stop_after`` names a table after which the
+    binary-file frame of customer workbooks; rows decoded before, under raw-layer names, may be
+    given as ``customers`` instead. ``stop_after`` names a table after which the
     run stops with ``RefreshInterrupted``. Reports are written beside the master, under their names.
     """
     spark = store.spark
@@ -207,7 +209,7 @@ def full_refresh(
     raw_products = land(store, RAW_PRODUCT, products, PRODUCT, product_header, dedupe=True, gate=gate)
     done(raw_products)
 
-    raw_customers = stage_workbooks(store, workbooks)
+    raw_customers = stage_workbooks(store, workbooks) if customers is None else store.stage(RAW_CUSTOMER, customers)
     empty = (CUSTOMER.name, Q.NOT_EMPTY, None, 0 if raw_customers.metrics["rows"] else 1)
     publish_checked(store, raw_customers, [empty], gate)
     done(raw_customers)

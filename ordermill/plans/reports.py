@@ -7,11 +7,14 @@ joined rows behind each master group and how much late-landing lines move the fi
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import parse_day_first_date
 from ordermill.functions.money import from_cents, round_cents, to_cents
+from ordermill.layout import MASTER_COLUMNS
 from ordermill.operators.aggregates import group_sum_cents, sort_by_keys
 from ordermill.operators.joins import join_complete_matches
 from ordermill.plans import layers
@@ -55,6 +58,33 @@ def all_reports(master: DataFrame) -> dict[str, DataFrame]:
     return {name: profit_report(master, keys) for name, keys in REPORT_KEYS.items()}
 
 
+def stacked_reports(reports: dict[str, DataFrame]) -> DataFrame:
+    """All reports as one table: ``report``, every key column (NULL where a report lacks it), ``Profit``."""
+    keys = {"Year": "int", "Product_Category": "string", "CustomerName": "string"}
+    rows = [
+        report.select(F.lit(name).alias("report"), *[(F.col(k) if k in report.columns else F.lit(None).cast(t)).alias(k) for k, t in keys.items()], "Profit")
+        for name, report in reports.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
+def master_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Master groups whose Profit differs between two masters, with ``change``, ``old_profit`` and ``new_profit``.
+
+    ``change`` is ``added``, ``raised``, ``lowered`` or ``removed``; the last two appear only when
+    records or dimension rows were withdrawn. Both masters are reduced together, in one shuffle.
+    """
+    keys = [c for c in MASTER_COLUMNS if c != "Profit"]
+    missing = F.lit(None).cast("double")
+    sides = before.select(*keys, F.col("Profit").alias("old_profit"), missing.alias("new_profit")).unionByName(
+        after.select(*keys, missing.alias("old_profit"), F.col("Profit").alias("new_profit"))
+    )
+    old, new = F.col("old_profit"), F.col("new_profit")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(new > old, "raised").otherwise("lowered")
+    groups = sides.groupBy(*keys).agg(F.max(old).alias("old_profit"), F.max(new).alias("new_profit"))
+    return groups.where(~old.eqNullSafe(new)).select(*keys, change.alias("change"), "old_profit", "new_profit")
+
+
 def report_totals(master: DataFrame) -> DataFrame:
     """Grand totals of the master and of each report, exact in cents; all should agree.
 

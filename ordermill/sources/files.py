@@ -9,6 +9,7 @@ newlines can be split inside one file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_order_json(spark: SparkSession, path: str, json_lines: bool = False) -> DataFrame:
@@ -22,6 +23,21 @@ def read_order_json(spark: SparkSession, path: str, json_lines: bool = False) ->
     return spark.read.option("multiLine", not json_lines).json(path)
 
 
+def order_json_fields(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The field names found over all records of all order JSON files, in alphabetical order.
+
+    Every file is looked at, so a name that only one record of one file has is found too. A file
+    that is not valid JSON shows as the field ``_corrupt_record``.
+    """
+    names = spark.read.option("multiLine", True).option("primitivesAsString", True).json(path).columns
+    return tuple(sorted(names))
+
+
+def read_typed_order_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read order JSON files with known types; a value of another type fails the job that reads it."""
+    return spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
+
+
 def read_product_csv(
     spark: SparkSession,
     path: str,

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -34,6 +35,11 @@ def _columns(schema: StructType) -> tuple[tuple[str, str], ...]:
     return tuple((f.name, f.dataType.simpleString()) for f in schema.fields)
 
 
+def _plain_path(location: str) -> str:
+    """A location's path, without the scheme and escapes that listings write differently."""
+    return unquote(urlparse(location).path).rstrip("/")
+
+
 class LayerStore:
     """Where the raw and enriched layers live, and how they are written.
 
@@ -55,6 +61,7 @@ class LayerStore:
         self.raw_namespace = raw_namespace
         self.enriched_namespace = enriched_namespace
         self.run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:12]
+        self.written: dict[str, str] = {}  # folder to table, for all runs that began with this store
 
     @classmethod
     def in_warehouse(cls, spark: SparkSession, folder: str = "ordermill", **kwargs) -> "LayerStore":
@@ -63,9 +70,9 @@ class LayerStore:
 
     def new_run(self) -> "LayerStore":
         """The same store with a fresh run id for the next refresh."""
-        return LayerStore(
-            self.spark, self.root, self.fmt, self.raw_namespace, self.enriched_namespace
-        )
+        run = type(self)(self.spark, self.root, self.fmt, self.raw_namespace, self.enriched_namespace)
+        run.written = self.written
+        return run
 
     # Namespaces -------------------------------------------------------------------
     def namespace_of(self, table: str) -> str:
@@ -91,11 +98,13 @@ class LayerStore:
         short = table.split(".", 1)[1] if table.startswith("raw.") else table
         return f"{self.root}/{self.namespace_of(table)}/{short}/{self.run_id}"
 
-    def stage(self, table: str, df: DataFrame, metrics: list[Column] | None = None) -> StagedTable:
+    def stage(self, table: str, df: DataFrame, metrics: list[Column] | None = None,
+              partition_by: str | None = None) -> StagedTable:
         """Write ``df`` to a new folder for ``table``, observing ``metrics`` on the way.
 
         The metrics are aggregate expressions evaluated over exactly the written rows;
-        a ``rows`` count is always included.
+        a ``rows`` count is always included. ``partition_by`` names a column whose values
+        get a subfolder each, for ``publish_partitions``.
         """
         from pyspark.sql import functions as F
 
@@ -103,7 +112,9 @@ class LayerStore:
         observation = Observation(f"stage_{uuid.uuid4().hex[:8]}")
         exprs = [F.count(F.lit(1)).alias("rows")] + list(metrics or [])
         observed = df.observe(observation, *exprs)
-        observed.write.format(self.fmt).mode("overwrite").save(location)
+        self.written[location] = table
+        writer = observed.write.format(self.fmt).mode("overwrite")
+        (writer.partitionBy(partition_by) if partition_by else writer).save(location)
         return StagedTable(table, location, dict(observation.get), _columns(df.schema))
 
     def publish(self, staged: StagedTable) -> None:
@@ -124,12 +135,72 @@ class LayerStore:
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.catalog.createTable(name, path=staged.location, source=self.fmt)
 
+    def publish_partitions(self, staged: StagedTable, column: str, values: list) -> None:
+        """Point the partitions of a catalog table that hold ``values`` at a staged folder.
+
+        All other partitions keep their files. The table is created when missing.
+        """
+        name = self.qualified(staged.name)
+        if not self.spark.catalog.tableExists(name):
+            fields = ", ".join(f"`{c}` {t}" for c, t in staged.columns)
+            home = f"{staged.location.rsplit('/', 1)[0]}/unpartitioned"  # stays empty: each partition has a folder of its own
+            self.spark.sql(f"CREATE TABLE {name} ({fields}) USING {self.fmt} PARTITIONED BY (`{column}`) LOCATION '{home}'")
+        held = {r.partition for r in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        for value in values:
+            folder = f"{column}={value}"
+            change = "PARTITION ({0}) SET LOCATION '{1}'" if folder in held else "ADD PARTITION ({0}) LOCATION '{1}'"
+            self.spark.sql(f"ALTER TABLE {name} " + change.format(f"`{column}` = {value!r}", f"{staged.location}/{folder}"))
+        self.spark.catalog.refreshTable(name)
+
+    # Old copies -------------------------------------------------------------------
+    def _file_system(self, location: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        return path, path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
     def discard(self, staged: StagedTable) -> None:
         """Delete a folder that this run wrote and did not publish, such as one whose checks failed."""
         if staged.location != self.location_for(staged.name):
             raise ValueError(f"{staged.location} is not a folder of this run")
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(staged.location)
-        path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        path, files = self._file_system(staged.location)
+        files.delete(path, True)
+        self.written.pop(staged.location, None)
+
+    def published_files(self, table: str) -> set[str]:
+        """Paths of the data files that the published table reads; none if it does not exist."""
+        if not self.spark.catalog.tableExists(self.qualified(table)):
+            return set()
+        self.spark.catalog.refreshTable(self.qualified(table))
+        return {_plain_path(f) for f in self.read(table).inputFiles()}
+
+    def unused_files(self, table: str) -> list[str]:
+        """Data files in the table's storage that are not part of its published rows."""
+        path, files = self._file_system(self.location_for(table).rsplit("/", 1)[0])
+        if not files.exists(path):
+            return []
+        found, listing = [], files.listFiles(path, True)
+        while listing.hasNext():
+            file = listing.next().getPath()
+            if not file.getName().startswith(("_", ".")):
+                found.append(_plain_path(file.toUri().toString()))
+        return sorted(set(found) - self.published_files(table))
+
+    def expire_old_runs(self) -> list[str]:
+        """Delete what this store and its ``new_run`` stores wrote and no published table reads.
+
+        That covers replaced tables and failed or stopped writes. Returns the deleted folders.
+        Folders that other sessions wrote are left alone; ``unused_files`` lists what they hold.
+        No other job may be writing through these stores meanwhile.
+        """
+        used = {table: self.published_files(table) for table in set(self.written.values())}
+        expired = []
+        for location, table in list(self.written.items()):
+            folder = _plain_path(location) + "/"
+            if not any(file.startswith(folder) for file in used[table]):
+                path, files = self._file_system(location)
+                files.delete(path, True)
+                del self.written[location]
+                expired.append(location)
+        return expired
 
     def read(self, staged_or_table: StagedTable | str) -> DataFrame:
         """Read a staged folder, or a published table by layer name."""
