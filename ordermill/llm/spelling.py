@@ -26,8 +26,6 @@ END = "\0"  # ends every word, and stands in none
 LONG_WORD = 64
 TEXTS_PER_STEP = 500
 
-_TO_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
-
 
 def word_counts(docs: DataFrame, letters: str = LETTERS) -> DataFrame:
     """``word`` and ``n``, how often it stands in the column ``text`` of all ``docs``.
@@ -43,7 +41,8 @@ def word_counts(docs: DataFrame, letters: str = LETTERS) -> DataFrame:
             found: Counter[str] = Counter()
             for at in range(0, batch.num_rows, TEXTS_PER_STEP):
                 texts = batch.column(0).slice(at, TEXTS_PER_STEP).to_pylist()
-                found.update(runs.findall("\n".join(t for t in texts if t).translate(_TO_LOWER)))
+                text = "\n".join(t for t in texts if t)
+                found.update(runs.findall(text.encode().lower().decode()))  # bytes lower-case A-Z alone
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], schema=schema)
 
     counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long")
