@@ -47,14 +47,20 @@ def with_anchors(rows: DataFrame, min_words: int) -> DataFrame:
     ``end`` is the number of places where a short one could begin; texts without a window have none.
     """
     size = anchor_size(min_words)
-    words = F.array_remove(F.split("text", r"\s+"), "")
-    placed = rows.withColumn("words", F.transform(words, lambda w: F.xxhash64(w)))
+    placed = rows.withColumn("words", word_hashes(F.col("text")))
     placed = placed.withColumn("end", F.when(F.size("words") >= min_words, F.size("words") - (size - 1)).otherwise(0))
     marked = F.transform(F.slice("words", F.lit(1), F.col("end")), lambda w, i: F.when(is_marked(w), i))
     placed = placed.withColumn("marked", F.array_compact(marked))
     return placed.withColumn("unmarked", between(F.col("marked"), F.col("end"), 1, size - 1 - min_words))
 
 
+def word_hashes(text: Column) -> Column:
+    """The hash of each word. Splitting at one plain character needs no regular expression."""
+    for space in "\t\n\x0b\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.transform(F.split(text, " "), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
+
+
 def each(places: Column) -> Column:
     """A row for each place, and one with null where there is none.
 
@@ -87,7 +93,11 @@ def shared_anchors(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """Per text the places (``starts``) of the windows that stand earlier in the corpus."""
+    """Per text the windows (``starts``) that stand earlier in the corpus: the place of each (``at``).
+
+    Where the earlier one overlaps it in the same text, its place is given too (``near``); the two
+    then count as repeated only if they begin on different lines.
+    """
     shared = keep(shared_anchors(docs, min_words), "texts-with-shared-anchors")
     shared = shared.select(F.col("text_hash"), "shared", F.col("first.doc_id").alias("first_id"))
     rows = texts(docs).join(shared, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
@@ -95,15 +105,16 @@ def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
     # from behind the start of one unique anchor to before the end of the next
     starts = between(F.col("unique"), F.col("end"), 1, anchor_size(min_words) - 1 - min_words)
     starts = F.array_except(starts, F.array_except("unmarked", "shared"))
-    rows = rows.withColumn("line_of", line_of_words(F.col("text"))).select("doc_id", "text_hash", "words", "line_of", each(starts)).where("at is not null")
-    found = rows.select("doc_id", "text_hash", "at", F.get("line_of", F.col("at")).alias("line"), run_hash(F.lit(min_words)).alias("content"))
+    rows = rows.select("doc_id", "text_hash", "words", each(starts)).where("at is not null")
+    found = rows.select("doc_id", "text_hash", "at", run_hash(F.lit(min_words)).alias("content"))
     found = keep(found, "windows")
-    place = F.struct("doc_id", "text_hash", "at", "line")
+    place = F.struct("doc_id", "text_hash", "at")
     earliest = found.groupBy("content").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
     earliest = keep(earliest.where("earliest != latest").drop("latest"), "shared-windows")
-    elsewhere = F.col("text_hash") != F.col("earliest.text_hash")
-    before = (F.col("earliest.at") + min_words <= F.col("at")) | (F.col("earliest.line") < F.col("line"))
-    return found.join(earliest, "content").where(elsewhere | before).groupBy("text_hash").agg(F.array_sort(F.collect_set("at")).alias("starts"))
+    same = F.col("text_hash") == F.col("earliest.text_hash")
+    near = F.when(same & (F.col("earliest.at") + min_words > F.col("at")), F.col("earliest.at"))
+    again = found.join(earliest, "content").where(~same | (F.col("earliest.at") < F.col("at")))
+    return again.groupBy("text_hash").agg(F.array_sort(F.collect_set(F.struct("at", near.alias("near")))).alias("starts"))
 
 
 def line_of_words(text: Column) -> Column:
@@ -136,7 +147,9 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     joined = joined.withColumn("_line_of", line_of)
     n = F.size("_line_of")
     every = F.when(n >= min_words, F.sequence(F.lit(0), n - min_words))
-    joined = joined.withColumn("_cut", F.when(copy, every).otherwise(F.col("_starts")))
+    line = lambda place: F.get("_line_of", place)
+    repeated = F.filter("_starts", lambda s: s.near.isNull() | (line(s.near) < line(s.at)))
+    joined = joined.withColumn("_cut", F.when(copy, every).when(F.size(repeated) > 0, repeated.at))
     # windows that overlap or touch make one passage
     s = F.col("_cut")
     begins = F.filter(F.zip_with(s, F.concat(F.array(F.lit(-1 - min_words)), s), lambda x, y: F.when(x > y + min_words, x)), lambda x: x.isNotNull())
