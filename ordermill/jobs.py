@@ -31,7 +31,7 @@ from ordermill.layout import (
 )
 from ordermill.operators import joins
 from ordermill.operators import quality as Q
-from ordermill.plans import layers, profiles, refresh, rejects, reports
+from ordermill.plans import history, layers, profiles, refresh, rejects, reports
 from ordermill.sources import landed
 from ordermill.sources.tables import LayerStore
 from ordermill.sources.workbooks import header_summary
@@ -151,6 +151,13 @@ def enriched_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(staged)
 
 
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each customer's details, as the workbooks tell them one after another."""
+    store = _store(spark)
+    store.create_namespaces()
+    return store.read(history.store_customer_history(store, landed.customer_workbooks(spark, data_dir)))
+
+
 def prepared_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete raw order lines, Profit rounded to cents, Year from the order date."""
     return _prepared(spark, data_dir)
