@@ -68,28 +68,19 @@ def order_records_stream(
     )
 
 
-def _dedup_keys(records: DataFrame) -> list:
-    """Key columns for record equality; -0.0 is folded into 0.0 as batch DISTINCT does."""
-    types = {f.name: f.dataType for f in records.schema.fields}
-    keys = []
-    for c in ORDER.raw_names:
-        if isinstance(types[c], T.DoubleType):
-            keys.append(F.when(F.col(c) == 0.0, F.lit(0.0)).otherwise(F.col(c)).alias(f"_k_{c}"))
-        else:
-            keys.append(F.col(c).alias(f"_k_{c}"))
-    return keys
-
-
 def distinct_new_records(records: DataFrame) -> DataFrame:
     """Records not seen before in this query, over the 11 fields (NULL and NaN equal).
 
     The set of seen records lives in the query's state store; use the RocksDB state
-    store provider for large histories.
+    store provider for large histories. -0.0 becomes 0.0, as in batch DISTINCT, so a record
+    is its own key and each field is shuffled once.
     """
-    keys = _dedup_keys(records)
-    with_keys = records.select(*ORDER.raw_names, *keys)
-    key_names = [k for k in with_keys.columns if k.startswith("_k_")]
-    return with_keys.dropDuplicates(key_names).select(*ORDER.raw_names)
+    types = {f.name: f.dataType for f in records.schema.fields}
+    keys = []
+    for c in ORDER.raw_names:
+        key = F.when(F.col(c) == 0.0, F.lit(0.0)).otherwise(F.col(c)) if isinstance(types[c], T.DoubleType) else F.col(c)
+        keys.append(key.alias(f"_k_{c}"))
+    return records.select(*keys).dropDuplicates().toDF(*ORDER.raw_names)
 
 
 def start_raw_order_landing(

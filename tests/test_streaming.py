@@ -68,6 +68,13 @@ def test_raw_landing_appends_each_distinct_record_once(spark, base):
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
 
+def test_a_negative_zero_lands_as_in_the_batch_table(spark):
+    rows = spark.createDataFrame([tuple(record(1, profit=-0.0).values())], order_streams.RAW_ORDER_SCHEMA)
+    landed = order_streams.distinct_new_records(rows)
+    assert landed.columns == rows.columns
+    assert str(landed.collect()) == str(rows.distinct().collect())
+
+
 def test_record_with_wrong_fields_fails_naming_its_file(spark, base):
     landing = f"{base}/landing"
     write_lines(landing, "good.json", FIRST)
