@@ -101,22 +101,28 @@ class IdEncoder:
         return found
 
     def _learn(self, words: list[str]) -> list[bytes]:
-        """Words of letters, perhaps with one mark behind, go through the library many at a time."""
-        cores, others = {}, {".", ","}
+        """Encode distinct words that are not remembered yet, and remember them.
+
+        Words of letters, perhaps with one mark behind, go through the library many at a time.
+        """
+        cores, others = {}, {mark for mark in ".," if mark not in self.memory}
         for word in words:
             core = word[:-1] if word[-1:] in (".", ",") else word
             if core.isalpha() and (core.isascii() or (max(core) < "ɐ" and "İ" not in core)):
                 cores[word] = core.lower()
             else:
                 others.add(word)
-        others = list(others.difference(self.memory))
-        self.memory.update(zip(others, self.whole(others)))
-        plain = list(set(cores.values()).difference(self.memory))
-        self.memory.update(zip(plain, self._plain(plain)))
+        others = list(others)
+        learned = dict(zip(others, self.whole(others)))
+        marks = {"": b""} | {mark: learned[mark] if mark in learned else self.memory[mark] for mark in ".,"}
+        known = {core: self.memory.get(core) for core in set(cores.values()).difference(cores)}
+        plain = [core for core in set(cores.values()) if known.get(core) is None]
+        known.update(zip(plain, self._plain(plain)))
         for word, core in cores.items():
-            if word not in self.memory:
-                self.memory[word] = self.memory[core] + (self.memory[word[-1]] if word[-1] in ".," else b"")
-        return list(map(self.memory.__getitem__, words))
+            learned[word] = known[core] + marks[word[-1] if word[-1] in ".," else ""]
+        self.memory.update(known)
+        self.memory.update(learned)
+        return [learned[word] for word in words]
 
     def _plain(self, words: list[str]) -> list[bytes]:
         """Each word of letters ends with the one token that carries the end-of-word mark."""

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.encoders import REMEMBERED_WORDS, read_vocabulary, shared_id_encoder
 
 TEXTS_PER_STEP = 500
+BYTES_PER_STEP = 8_000_000
 WINDOW_TOKENS = 16_000_000
 WINDOW_PIECES = 500_000
 
@@ -94,8 +95,10 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, size: int, end_id: int,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_id_encoder(vocabulary, remembered)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_PER_STEP):
-                rows = batch.slice(at, TEXTS_PER_STEP)
+            # the more texts a step has, the fewer words are looked up twice
+            step = max(1, BYTES_PER_STEP * batch.num_rows // max(1, batch.nbytes))
+            for at in range(0, batch.num_rows, step):
+                rows = batch.slice(at, step)
                 ids, counts = encoder.encode(pc.fill_null(rows.column(1), ""))
                 ids = np.insert(ids, np.cumsum(counts), end_id)
                 counts = counts + 1
