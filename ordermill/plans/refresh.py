@@ -164,9 +164,12 @@ def order_line_rules() -> list[Q.RowRule]:
 
 
 def complete_line_metrics(raw_orders: DataFrame) -> list[Column]:
-    """The order suite's counts over complete lines, taken while the raw lines are written."""
+    """The order suite's counts over complete lines, taken while the raw lines are written.
+
+    The violation comes first: few lines have one, and only those are looked at further.
+    """
     complete = layers.complete_line(raw_orders)
-    return Q.rule_metrics([replace(r, violation=complete & r.violation) for r in order_line_rules()])
+    return Q.rule_metrics([replace(r, violation=r.violation & complete) for r in order_line_rules()])
 
 
 # The refresh ---------------------------------------------------------------------
