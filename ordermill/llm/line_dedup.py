@@ -86,9 +86,10 @@ def shared_anchors(docs: DataFrame, min_words: int) -> DataFrame:
     placed = with_anchors(texts(docs), min_words).select("doc_id", "text_hash", "words", each(F.concat("marked", "unmarked"))).where("at is not null")
     size = F.when(is_marked(F.get("words", F.col("at"))), anchor_size(min_words)).otherwise(min_words)
     found = keep(placed.select("doc_id", "text_hash", "at", run_hash(size).alias("print")), "anchors")
-    place = F.struct("text_hash", "at")
-    prints = found.groupBy("print").agg(F.min(place).alias("least"), F.max(place).alias("most"))
-    prints = keep(prints.where("least != most").select("print"), "shared-anchors")
+    # two places differ in text or position; plain numbers are aggregated without sorting, structs are not
+    bounds = [of(c).alias(f"{of.__name__}_{c}") for c in ("text_hash", "at") for of in (F.min, F.max)]
+    elsewhere = "min_text_hash != max_text_hash or min_at != max_at"
+    prints = keep(found.groupBy("print").agg(*bounds).where(elsewhere).select("print"), "shared-anchors")
     return found.join(prints, "print").groupBy("text_hash").agg(F.collect_set("at").alias("shared"), F.min(F.struct("doc_id")).alias("first"))
 
 
