@@ -49,16 +49,22 @@ def with_anchors(rows: DataFrame, min_words: int) -> DataFrame:
     size = anchor_size(min_words)
     placed = rows.withColumn("words", word_hashes(F.col("text")))
     placed = placed.withColumn("end", F.when(F.size("words") >= min_words, F.size("words") - (size - 1)).otherwise(0))
-    marked = F.transform(F.slice("words", F.lit(1), F.col("end")), lambda w, i: F.when(is_marked(w), i))
-    placed = placed.withColumn("marked", F.array_compact(marked))
+    marked = F.transform(F.slice("words", F.lit(1), F.col("end")), lambda w, i: F.when(is_marked(w), i).otherwise(-1))
+    placed = placed.withColumn("marked", F.array_remove(marked, -1))
     return placed.withColumn("unmarked", between(F.col("marked"), F.col("end"), 1, size - 1 - min_words))
 
 
+def blanks_for(spaces: str, text: Column) -> Column:
+    """``text`` with a blank for each of ``spaces``. Splitting at one plain character needs no regular expression."""
+    for space in spaces:
+        text = F.array_join(F.split(text, space), " ")
+    return text
+
+
 def word_hashes(text: Column) -> Column:
-    """The hash of each word. Splitting at one plain character needs no regular expression."""
-    for space in "\t\n\x0b\f\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.array_remove(F.transform(F.split(text, " "), lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
+    """The hash of each word."""
+    words = F.split(blanks_for("\t\n\x0b\f\r", text), " ")
+    return F.array_remove(F.transform(words, lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
 
 
 def each(places: Column) -> Column:
@@ -90,7 +96,7 @@ def shared_anchors(docs: DataFrame, min_words: int) -> DataFrame:
     bounds = [of(c).alias(f"{of.__name__}_{c}") for c in ("text_hash", "at") for of in (F.min, F.max)]
     elsewhere = "min_text_hash != max_text_hash or min_at != max_at"
     prints = keep(found.groupBy("print").agg(*bounds).where(elsewhere).select("print"), "shared-anchors")
-    return found.join(prints, "print").groupBy("text_hash").agg(F.collect_set("at").alias("shared"), F.min(F.struct("doc_id")).alias("first"))
+    return found.join(prints.hint("shuffle_hash"), "print").groupBy("text_hash").agg(F.collect_set("at").alias("shared"), F.min(F.struct("doc_id")).alias("first"))
 
 
 def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
@@ -114,13 +120,14 @@ def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
     earliest = keep(earliest.where("earliest != latest").drop("latest"), "shared-windows")
     same = F.col("text_hash") == F.col("earliest.text_hash")
     near = F.when(same & (F.col("earliest.at") + min_words > F.col("at")), F.col("earliest.at"))
-    again = found.join(earliest, "content").where(~same | (F.col("earliest.at") < F.col("at")))
+    again = found.join(earliest.hint("shuffle_hash"), "content").where(~same | (F.col("earliest.at") < F.col("at")))
     return again.groupBy("text_hash").agg(F.array_sort(F.collect_set(F.struct("at", near.alias("near")))).alias("starts"))
 
 
 def line_of_words(text: Column) -> Column:
     """The number of the line that each word stands in."""
-    return F.flatten(F.transform(F.split(text, "\n"), lambda line, i: F.array_repeat(i, F.regexp_count(line, F.lit(r"\S+")))))
+    lines = F.split(blanks_for("\t\x0b\f\r", text), "\n")
+    return F.flatten(F.transform(lines, lambda line, i: F.array_repeat(i, F.size(F.array_remove(F.split(line, " "), "")))))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -156,7 +163,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     begins = F.filter(F.zip_with(s, F.concat(F.array(F.lit(-1 - min_words)), s), lambda x, y: F.when(x > y + min_words, x)), lambda x: x.isNotNull())
     ends = F.filter(F.zip_with(s, F.slice(s, 2, F.greatest(F.size(s), F.lit(1))), lambda x, y: F.when(y.isNull() | (y > x + min_words), x + min_words)), lambda x: x.isNotNull())
     joined = joined.withColumn("_begins", begins).withColumn("_ends", ends)
-    pieces = F.when(s.isNotNull(), F.split(text, r"(?<=\S)(?=\s)"))  # each word with the white space before it
+    pieces = F.when(s.isNotNull(), F.split(text, r"(?=\s)(?<=\S)"))  # each word with the white space before it
     joined = joined.withColumn("_pieces", pieces)
     return joined.select(*[kept_text(text).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_cut"], lines_cut().alias("lines_cut"))
 

@@ -61,3 +61,11 @@ def test_missing_texts_and_ids_repeated_rows_and_empty_tables(spark):
     rows = sorted((r.doc_id or 0, r.text, r.lines_cut) for r in without_repeated_lines(docs).collect())
     assert rows == [(0, passage, 0), (1, None, 0), (2, "own", 1), (3, "", 1), (3, "", 1)]
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_any_white_space_separates_words_and_marks_off_their_lines(spark):
+    passage = [f"p{i}" for i in range(10)]
+    mixed = "".join(w + s for w, s in zip(passage, "\t\n\x0b\f\r \n\n\t "))
+    docs = spark.createDataFrame([(1, " ".join(passage)), (2, f"own\r\n{mixed}\tend \n")], "doc_id long, text string")
+    rows = sorted((r.doc_id, r.text, r.lines_cut) for r in without_repeated_lines(docs, 10).collect())
+    assert rows == [(1, " ".join(passage), 0), (2, "own \tend \n", 4)]
