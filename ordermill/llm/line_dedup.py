@@ -10,13 +10,15 @@ run. So every window holds an anchor, and equal windows hold equal ones: a windo
 is unique in the corpus is unique too, and only the others are compared. Texts that are equal as a
 whole are compared once.
 
-Built from DataFrame functions only. Hot passages are counted before they are shuffled, and the joins
-read written tables, so adaptive execution can split a passage that very many documents share.
+Built from DataFrame functions only. Hot anchors are counted before they are shuffled, and their join
+reads written tables, so adaptive execution can split one that very many documents share. Windows come
+from one copy of each text and are dealt by hash only once: the earliest of equal ones is found by
+passing over them in order, not by a join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.common import keep
@@ -87,26 +89,32 @@ def run_hash(size: Column) -> Column:
     return F.xxhash64(F.slice("words", F.col("at") + 1, size))
 
 
+def owners(docs: DataFrame) -> DataFrame:
+    """The first and the last document that has each text; in structs, since an id may be null."""
+    ids = texts(docs).select("text_hash", F.struct("doc_id").alias("id"))
+    return ids.groupBy("text_hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+
+
 def shared_anchors(docs: DataFrame, min_words: int) -> DataFrame:
-    """Per text its anchors that stand elsewhere too (``shared``), and the first document that has it."""
-    placed = with_anchors(texts(docs), min_words).select("doc_id", "text_hash", "words", each(F.concat("marked", "unmarked"))).where("at is not null")
+    """Per text its anchors that stand elsewhere too (``shared``)."""
+    placed = with_anchors(texts(docs), min_words).select("text_hash", "words", each(F.concat("marked", "unmarked"))).where("at is not null")
     size = F.when(is_marked(F.get("words", F.col("at"))), anchor_size(min_words)).otherwise(min_words)
-    found = keep(placed.select("doc_id", "text_hash", "at", run_hash(size).alias("print")), "anchors")
-    # two places differ in text or position; plain numbers are aggregated without sorting, structs are not
-    bounds = [of(c).alias(f"{of.__name__}_{c}") for c in ("text_hash", "at") for of in (F.min, F.max)]
-    elsewhere = "min_text_hash != max_text_hash or min_at != max_at"
-    prints = keep(found.groupBy("print").agg(*bounds).where(elsewhere).select("print"), "shared-anchors")
-    return found.join(prints.hint("shuffle_hash"), "print").groupBy("text_hash").agg(F.collect_set("at").alias("shared"), F.min(F.struct("doc_id")).alias("first"))
+    found = keep(placed.select("text_hash", "at", run_hash(size).alias("print")), "anchors")
+    # a place is a text and a position; plain numbers are aggregated without sorting, structs are not
+    place = F.xxhash64("text_hash", "at")
+    prints = found.groupBy("print").agg(F.min(place).alias("least"), F.max(place).alias("most"))
+    prints = keep(prints.where("least != most").select("print"), "shared-anchors")
+    return found.join(prints.hint("shuffle_hash"), "print").groupBy("text_hash").agg(F.collect_set("at").alias("shared"))
 
 
-def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame:
     """Per text the windows (``starts``) that stand earlier in the corpus: the place of each (``at``).
 
     Where the earlier one overlaps it in the same text, its place is given too (``near``); the two
-    then count as repeated only if they begin on different lines.
+    then count as repeated only if they begin on different lines. ``firsts`` are the ``owners``.
     """
-    shared = keep(shared_anchors(docs, min_words), "texts-with-shared-anchors")
-    shared = shared.select(F.col("text_hash"), "shared", F.col("first.doc_id").alias("first_id"))
+    shared = shared_anchors(docs, min_words).join(firsts.select("text_hash", F.col("first.doc_id").alias("first_id")), "text_hash")
+    shared = keep(shared, "texts-with-shared-anchors")
     rows = texts(docs).join(shared, "text_hash").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
     rows = with_anchors(rows, min_words).withColumn("unique", F.array_except("marked", "shared"))
     # from behind the start of one unique anchor to before the end of the next
@@ -114,13 +122,11 @@ def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
     starts = F.array_except(starts, F.array_except("unmarked", "shared"))
     rows = rows.select("doc_id", "text_hash", "words", each(starts)).where("at is not null")
     found = rows.select("doc_id", "text_hash", "at", run_hash(F.lit(min_words)).alias("content"))
-    found = keep(found, "windows")
-    place = F.struct("doc_id", "text_hash", "at")
-    earliest = found.groupBy("content").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
-    earliest = keep(earliest.where("earliest != latest").drop("latest"), "shared-windows")
-    same = F.col("text_hash") == F.col("earliest.text_hash")
-    near = F.when(same & (F.col("earliest.at") + min_words > F.col("at")), F.col("earliest.at"))
-    again = found.join(earliest.hint("shuffle_hash"), "content").where(~same | (F.col("earliest.at") < F.col("at")))
+    alike = Window.partitionBy("content").orderBy("doc_id", "text_hash", "at")
+    found = found.withColumn("first_text", F.first("text_hash").over(alike)).withColumn("first_at", F.first("at").over(alike))
+    same = F.col("text_hash") == F.col("first_text")
+    near = F.when(same & (F.col("first_at") + min_words > F.col("at")), F.col("first_at"))
+    again = found.where(~same | (F.col("first_at") < F.col("at")))
     return again.groupBy("text_hash").agg(F.array_sort(F.collect_set(F.struct("at", near.alias("near")))).alias("starts"))
 
 
@@ -143,27 +149,26 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     not compared with each other.
     """
     text = F.col("text").cast("string")
-    starts = keep(repeated_windows(docs, min_words), "repeated-windows")
-    owners = docs.where(text.isNotNull()).select(F.xxhash64(text).alias("text_hash"), F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("id"))
-    owners = owners.groupBy("text_hash").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    plan = owners.join(starts, "text_hash", "left").where("first != last or starts is not null")
+    firsts = keep(owners(docs), "first-documents")
+    starts = repeated_windows(docs, firsts, min_words)
+    plan = firsts.join(starts, "text_hash", "left").where("first != last or starts is not null")
     plan = keep(plan.select(F.col("text_hash").alias("_hash"), F.col("first.doc_id").alias("_first"), F.col("starts").alias("_starts")), "texts-to-cut")
 
     joined = docs.join(plan, F.xxhash64(text) == F.col("_hash"), "left")
     copy = F.col("_hash").isNotNull() & ~F.col("doc_id").cast("long").eqNullSafe(F.col("_first"))
     line_of = F.when(copy | F.col("_starts").isNotNull(), line_of_words(text))
-    joined = joined.withColumn("_line_of", line_of)
+    joined = joined.withColumn("_copy", copy).withColumn("_line_of", line_of)
     n = F.size("_line_of")
-    every = F.when(n >= min_words, F.sequence(F.lit(0), n - min_words))
     line = lambda place: F.get("_line_of", place)
     repeated = F.filter("_starts", lambda s: s.near.isNull() | (line(s.near) < line(s.at)))
-    joined = joined.withColumn("_cut", F.when(copy, every).when(F.size(repeated) > 0, repeated.at))
+    joined = joined.withColumn("_cut", F.when(F.col("_copy"), F.when(n >= min_words, F.array(F.lit(0)))).when(F.size(repeated) > 0, repeated.at))
     # windows that overlap or touch make one passage
     s = F.col("_cut")
     begins = F.filter(F.zip_with(s, F.concat(F.array(F.lit(-1 - min_words)), s), lambda x, y: F.when(x > y + min_words, x)), lambda x: x.isNotNull())
     ends = F.filter(F.zip_with(s, F.slice(s, 2, F.greatest(F.size(s), F.lit(1))), lambda x, y: F.when(y.isNull() | (y > x + min_words), x + min_words)), lambda x: x.isNotNull())
+    ends = F.when(F.col("_copy"), F.array(n)).otherwise(ends)  # a copy is cut as a whole
     joined = joined.withColumn("_begins", begins).withColumn("_ends", ends)
-    pieces = F.when(s.isNotNull(), F.split(text, r"(?=\s)(?<=\S)"))  # each word with the white space before it
+    pieces = F.when(s.isNotNull() & ~F.col("_copy"), F.regexp_extract_all(text, F.lit(r"\s+\S*|\S+"), F.lit(0)))  # each word with the white space before it
     joined = joined.withColumn("_pieces", pieces)
     return joined.select(*[kept_text(text).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_cut"], lines_cut().alias("lines_cut"))
 
@@ -178,7 +183,7 @@ def kept_text(text: Column) -> Column:
     left = F.array_join(runs, "")
     left = F.when(F.get("_begins", F.lit(0)) == 0, F.regexp_replace(left, r"^\s+", "")).otherwise(left)
     left = F.when(F.element_at("_ends", -1) == n, F.regexp_replace(left, r"\s+$", "")).otherwise(left)
-    return F.when(F.col("_cut").isNull(), text).otherwise(left)
+    return F.when(F.col("_cut").isNull(), text).when(F.col("_copy"), "").otherwise(left)
 
 
 def lines_cut() -> Column:

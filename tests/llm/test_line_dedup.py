@@ -3,6 +3,7 @@
 import random
 import re
 
+from ordermill.llm import line_dedup
 from ordermill.llm.line_dedup import without_repeated_lines
 
 
@@ -69,3 +70,12 @@ def test_any_white_space_separates_words_and_marks_off_their_lines(spark):
     docs = spark.createDataFrame([(1, " ".join(passage)), (2, f"own\r\n{mixed}\tend \n")], "doc_id long, text string")
     rows = sorted((r.doc_id, r.text, r.lines_cut) for r in without_repeated_lines(docs, 10).collect())
     assert rows == [(1, " ".join(passage), 0), (2, "own \tend \n", 4)]
+
+
+def test_windows_are_compared_without_writing_a_row_for_each(spark, monkeypatch):
+    written, keep = {}, line_dedup.keep
+    monkeypatch.setattr(line_dedup, "keep", lambda frame, name: written.setdefault(name, keep(frame, name)))
+    passage = [f"p{i}" for i in range(400)]
+    texts = [" ".join([f"own{n}", *passage[n:]]) for n in range(5)]
+    assert cuts(spark, texts, 50) == dict(enumerate(expected(texts, 50)))
+    assert max(table.count() for table in written.values()) < 350  # each text has about that many windows
